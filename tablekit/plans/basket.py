@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.operators import packed, profile, rows, sketches, versions
+from tablekit.plans.merge import BUCKET, merge_latest
+from tablekit.session import fresh_table_name
 from tablekit.sources.sinks import overwrite_table, write_partitioned
 from tablekit.sources.tables import read_named, table_scan
 
@@ -143,15 +145,17 @@ def profile_basket_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- jobs that save tables --------------------------------------------------------------
 
-def packed_array_table(spark: SparkSession, tables_dir: str, table: str = "packed_item_arrays") -> DataFrame:
+def packed_array_table(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """Save the records as a table with one array-of-items column; return it read back."""
+    table = table or fresh_table_name("packed_item_arrays")
     arrays = packed.items_array(basket_lines(spark, tables_dir), id_col=None)
     overwrite_table(arrays, table)
     return table_scan(spark, table)
 
 
-def items_by_day_table(spark: SparkSession, tables_dir: str, table: str = "basket_items_by_day") -> DataFrame:
+def items_by_day_table(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """Save the valid items partitioned by basket day (``event_day``); return it read back."""
+    table = table or fresh_table_name("basket_items_by_day")
     records = basket_lines(spark, tables_dir).withColumn("event_day", F.to_date("event_time"))
     items = packed.valid_items(records, ["record_id", "pos", "event_day"])
     write_partitioned(items.select("record_id", "pos", "product", "ts", "amount", "event_day"), table, ["event_day"])
@@ -177,16 +181,21 @@ def split_items_by_validity(records: DataFrame, clean_table: str, quarantine_tab
         items.unpersist()
 
 
-def bad_item_quarantine(spark: SparkSession, tables_dir: str, clean_table: str = "basket_items_clean",
-                        quarantine_table: str = "basket_items_quarantine") -> DataFrame:
+def bad_item_quarantine(spark: SparkSession, tables_dir: str, clean_table: str | None = None,
+                        quarantine_table: str | None = None) -> DataFrame:
     """Split items into a clean table and a quarantine; return the quarantine read back."""
+    clean_table = clean_table or fresh_table_name("basket_items_clean")
+    quarantine_table = quarantine_table or fresh_table_name("basket_items_quarantine")
     split_items_by_validity(basket_lines(spark, tables_dir), clean_table, quarantine_table)
     return table_scan(spark, quarantine_table)
 
 
-def basket_upsert(spark: SparkSession, tables_dir: str, table: str = "basket_latest") -> DataFrame:
-    """Merge all delivered rows into ``table`` (latest version per record id); return it."""
-    from tablekit.plans.merge import merge_latest
-
-    merge_latest(spark, basket_lines(spark, tables_dir), table)
-    return table_scan(spark, table).drop("_bucket")
+def basket_upsert(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Merge the delivered rows into ``table`` (a new one by default) keeping the latest
+    version per record id, then merge them again, which must change nothing; return
+    the table read back."""
+    table = table or fresh_table_name("basket_latest")
+    records = basket_lines(spark, tables_dir)
+    merge_latest(spark, records, table)
+    merge_latest(spark, records, table)
+    return table_scan(spark, table).drop(BUCKET)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tablekit.operators import profile, rows
 from tablekit.plans.jobs import profile_table, smoke_write
+from tablekit.session import fresh_table_name
 from tablekit.sources.sinks import overwrite_table, write_partitioned
 from tablekit.sources.tables import read_named, table_scan
 
@@ -21,16 +22,18 @@ def accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_named(spark, tables_dir, "accounts")
 
 
-def table_overwrite(spark: SparkSession, tables_dir: str, table: str = "overwrite_target") -> DataFrame:
+def table_overwrite(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """Save the probe rows, then the accounts, under one name; only the accounts remain."""
+    table = table or fresh_table_name("overwrite_target")
     overwrite_table(read_named(spark, tables_dir, "probe_rows"), table)
     overwrite_table(accounts(spark, tables_dir), table)
     return table_scan(spark, table)
 
 
-def write_partitioned_accounts(spark: SparkSession, tables_dir: str, table: str = "accounts_by_status_region",
+def write_partitioned_accounts(spark: SparkSession, tables_dir: str, table: str | None = None,
                                spec: str = "status, region_code") -> DataFrame:
     """Save the accounts partitioned by ``spec``; return the table read back."""
+    table = table or fresh_table_name("accounts_by_status_region")
     write_partitioned(accounts(spark, tables_dir), table, spec)
     return table_scan(spark, table)
 
@@ -60,24 +63,29 @@ def describe_survey(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.describe_columns(read_named(spark, tables_dir, "survey_csv"))
 
 
-def profile_partitioned_table(spark: SparkSession, tables_dir: str, table: str = "accounts_by_status",
-                              output: str = "accounts_by_status_profile") -> DataFrame:
+def profile_partitioned_table(spark: SparkSession, tables_dir: str, table: str | None = None,
+                              output: str | None = None) -> DataFrame:
     """Save the accounts partitioned by status, profile that table, return the profile."""
+    table = table or fresh_table_name("accounts_by_status")
+    output = output or fresh_table_name("accounts_by_status_profile")
     write_partitioned(accounts(spark, tables_dir), table, ["status"])
     profile_table(spark, table, output)
     return table_scan(spark, output)
 
 
 def replicate_and_profile(spark: SparkSession, tables_dir: str, times: int = 5,
-                          table: str = "accounts_x5", output: str = "accounts_x5_profile") -> DataFrame:
+                          table: str | None = None, output: str | None = None) -> DataFrame:
     """Save ``times`` copies of the accounts as a table, profile it, return the profile."""
+    table = table or fresh_table_name("accounts_replicated")
+    output = output or fresh_table_name("accounts_replicated_profile")
     overwrite_table(rows.replicate(accounts(spark, tables_dir), times), table)
     profile_table(spark, table, output)
     return table_scan(spark, output)
 
 
-def smoke_write_probe(spark: SparkSession, tables_dir: str, table: str = "smoke_probe") -> DataFrame:
+def smoke_write_probe(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """Smoke-write the probe rows twice with the flag set; return the table read back."""
+    table = table or fresh_table_name("smoke_probe")
     probe = read_named(spark, tables_dir, "probe_rows")
     smoke_write(spark, "true", table, probe)
     smoke_write(spark, "TRUE", table, probe)

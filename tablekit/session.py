@@ -55,3 +55,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def shared_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the shared checkpoint root for one use."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def fresh_table_name(base: str) -> str:
+    """``base`` plus a unique suffix: a table name no earlier run has used, so a new
+    managed table never lands on a folder an earlier session left in the warehouse."""
+    return f"{base}_{uuid.uuid4().hex[:10]}"
