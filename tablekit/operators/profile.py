@@ -140,14 +140,31 @@ def approx_percentiles(df: DataFrame, quantiles: Sequence[float] = (0.25, 0.5, 0
 
 def approx_column_distinct(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per column: an estimate of its number of distinct non-null values (HyperLogLog++,
-    relative standard deviation ``rsd``), all columns in one pass; 0 when all null."""
+    relative standard deviation ``rsd``); 0 when the column is all NULL.
+
+    The table is read once and unpivoted on the fly into (column name, 64-bit hash of
+    the value) pairs, which feed one sketch per column name. A wide one-row aggregate
+    with a large sketch per column generates code too big to compile well; one
+    grouped sketch stays small, and partial sketches are merged after the shuffle.
+    """
     names = list(df.columns)
-    agg = df.agg(*[F.approx_count_distinct(F.col(quote(n)), rsd).alias(f"d{i}") for i, n in enumerate(names)])
-    rows = F.array(
-        *[F.struct(F.lit(n).alias("column_name"), F.col(f"d{i}").cast("long").alias("n_distinct"))
-          for i, n in enumerate(names)]
+    pairs = F.array(
+        *[
+            F.struct(
+                F.lit(n).alias("column_name"),
+                F.when(F.col(quote(n)).isNotNull(), F.xxhash64(F.col(quote(n)))).alias("__hash"),
+            )
+            for n in names
+        ]
+    )
+    counts = df.select(F.inline(pairs)).groupBy("column_name").agg(
+        F.approx_count_distinct("__hash", rsd).cast("long").alias("n_distinct")
+    )
+    # Every column gets a row, also for an empty table (one row per column: a small side).
+    all_names = df.sparkSession.createDataFrame([(n,) for n in names], "column_name string")
+    return F.broadcast(all_names).join(counts, "column_name", "left").select(
+        "column_name", F.coalesce("n_distinct", F.lit(0).cast("long")).alias("n_distinct")
     )
-    return agg.select(F.inline(rows))
 
 
 def row_count(df: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tablekit.operators.versions import BASKET_VERSION_ORDER, latest_versions
 from tablekit.session import checkpoint_root
+from tablekit.sources.sinks import overwrite_partitions
 
 BUCKET = "_bucket"
 
@@ -41,9 +42,4 @@ def merge_latest(spark: SparkSession, updates: DataFrame, table: str, key: str =
     current = spark.table(table).where(F.col(BUCKET).isin(touched))
     combined = current.unionByName(incoming.select(*current.columns))
     merged = latest_versions(combined, key, list(order) + [BUCKET]).checkpoint(eager=True)
-    (
-        merged.select(*current.columns)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .insertInto(table)
-    )
+    overwrite_partitions(merged, table)

@@ -8,7 +8,10 @@ values are split across tasks rather than piled into one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.sources.tables import quote
@@ -42,6 +45,30 @@ def parse_partition_spec(spec: str | None) -> list[str] | str:
     return names
 
 
+OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+
+
+@contextmanager
+def dynamic_partition_overwrite(spark: SparkSession) -> Iterator[None]:
+    """Within the block, an overwriting insert into a partitioned table replaces only
+    the partitions it writes (the writer option is not passed on by ``insertInto``)."""
+    previous = spark.conf.get(OVERWRITE_MODE)
+    spark.conf.set(OVERWRITE_MODE, "dynamic")
+    try:
+        yield
+    finally:
+        spark.conf.set(OVERWRITE_MODE, previous)
+
+
+def overwrite_partitions(df: DataFrame, table: str) -> None:
+    """Insert ``df`` into partitioned ``table``, replacing only the partitions that
+    ``df`` holds rows for; columns are matched by name."""
+    spark = df.sparkSession
+    columns = spark.table(table).columns
+    with dynamic_partition_overwrite(spark):
+        df.select(*[F.col(quote(c)) for c in columns]).write.mode("overwrite").insertInto(table)
+
+
 def overwrite_table(df: DataFrame, table: str) -> None:
     """Create ``table`` from ``df`` or wholly replace it (unpartitioned)."""
     df.write.mode("overwrite").saveAsTable(table)
