@@ -53,33 +53,54 @@ def _positional(df: DataFrame, columns: Sequence[str] | None, label_col: str) ->
     return df.select([F.col(quote(n)).alias(f"c{i}") for i, n in enumerate(names)]), names
 
 
-def _column_stats(field: StructField) -> dict[str, Column]:
+def _column_stats(field: StructField, value_col: str | None) -> tuple[dict[str, Column], dict[str, Column]]:
+    """Per-column statistics split into (fixed-width aggregates, text min/max).
+
+    Fixed-width aggregates fit a compiled hash aggregate; text minimum and maximum need
+    a buffer of variable size, which only the slower sort-based aggregate offers, so
+    they are computed apart and only for text columns.
+    """
     c = F.col(field.name)
     dt = field.dataType
     none = F.lit(None).cast("string")
-    stats = {"count": F.count(c).cast("string")}
-    if isinstance(dt, NumericType):
-        value, low, high = c, F.min(c), F.max(c)
+    fixed = {"count": F.count(c).cast("string")}
+    text = {}
+    value = F.col(value_col) if value_col else (c if isinstance(dt, NumericType) else None)
+    fixed["mean"] = F.avg(value).cast("string") if value is not None else none
+    fixed["stddev"] = F.stddev_samp(value).cast("string") if value is not None else none
+    if isinstance(dt, (NumericType, *_ORDERED)):
+        fixed["min"], fixed["max"] = F.min(c).cast("string"), F.max(c).cast("string")
     elif isinstance(dt, StringType):
-        value, low, high = number_or_null(c), F.min(c), F.max(c)
-    elif isinstance(dt, _ORDERED):
-        value, low, high = None, F.min(c), F.max(c)
+        text["min"], text["max"] = F.min(c), F.max(c)
     else:
-        value, low, high = None, None, None
-    stats["mean"] = F.avg(value).cast("string") if value is not None else none
-    stats["stddev"] = F.stddev_samp(value).cast("string") if value is not None else none
-    stats["min"] = low.cast("string") if low is not None else none
-    stats["max"] = high.cast("string") if high is not None else none
-    return stats
+        fixed["min"], fixed["max"] = none, none
+    return fixed, text
 
 
 def _aggregate(positional: DataFrame) -> DataFrame:
-    """One row: ``__rows`` and ``<stat>_<i>`` for every statistic and column."""
-    exprs = [F.count(F.lit(1)).alias(ROWS)]
-    for i, field in enumerate(positional.schema.fields):
-        for stat, expr in _column_stats(field).items():
-            exprs.append(expr.alias(f"{stat}_{i}"))
-    return positional.agg(*exprs)
+    """One row: ``__rows`` and ``<stat>_<i>`` for every statistic and column.
+
+    Text that reads as a number is converted once per value in a projection. The
+    fixed-width statistics and the text minimum/maximum run as two aggregates (each
+    reads only its columns) whose one-row results are merged by a union.
+    """
+    fields = positional.schema.fields
+    value_cols = {i: f"v{i}" for i, f in enumerate(fields) if isinstance(f.dataType, StringType)}
+    prepared = positional.select(
+        *[F.col(f.name) for f in fields],
+        *[number_or_null(F.col(fields[i].name)).alias(v) for i, v in value_cols.items()],
+    )
+    fixed_exprs, text_exprs = [F.count(F.lit(1)).alias(ROWS)], []
+    for i, field in enumerate(fields):
+        fixed, text = _column_stats(field, value_cols.get(i))
+        fixed_exprs += [expr.alias(f"{stat}_{i}") for stat, expr in fixed.items()]
+        text_exprs += [expr.alias(f"{stat}_{i}") for stat, expr in text.items()]
+    fixed_row = prepared.agg(*fixed_exprs)
+    if not text_exprs:
+        return fixed_row
+    text_row = positional.agg(*text_exprs)
+    both = fixed_row.unionByName(text_row, allowMissingColumns=True)
+    return both.agg(*[F.first(c, ignorenulls=True).alias(c) for c in both.columns])
 
 
 def describe_columns(df: DataFrame, columns: Sequence[str] | None = None, label_col: str = "summary") -> DataFrame:

@@ -13,18 +13,26 @@ from tablekit.session import checkpoint_root
 from tablekit.sources.tables import quote
 
 _COPY = "__copy"
+_RANGE = "__range"
 _PART = "__part"
 _MONO = "__mono"
 _COUNT = "__count"
 _OFFSET = "__offset"
 
 
-def replicate(df: DataFrame, times: int) -> DataFrame:
+def replicate(df: DataFrame, times: int, spread: int | None = None) -> DataFrame:
     """Every row of ``df`` exactly ``times`` times, like a UNION ALL of ``times`` copies.
 
-    Built as one scan that emits each row ``times`` times (``explode(sequence(1, n))``)
+    Built as one scan that emits each row ``times`` times (``explode(sequence(...))``)
     instead of a union that scans the input ``times`` times. ``times`` below 1 is an
     error; note that ``sequence(1, 0)`` would silently give two copies, so it is checked.
+
+    Emitting copies in place keeps the input's partitioning, so a small input read by
+    a few tasks would have those few tasks write every copy. The copy numbers are
+    therefore cut into ``spread`` ranges first, and each (row, range) pair is sent to
+    its own task, which emits that range: only ``rows x spread`` small pairs move, never
+    the copies. By default ``spread`` is the number of task slots per input partition
+    (1, no shuffle at all, when the input is already as wide as the cluster).
     """
     if isinstance(times, bool) or not isinstance(times, int):
         raise TypeError(f"times must be an int, got {times!r}")
@@ -32,8 +40,24 @@ def replicate(df: DataFrame, times: int) -> DataFrame:
         raise ValueError(f"times must be at least 1, got {times}")
     if times == 1:
         return df
+    if spread is None:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        spread = max(1, min(times, slots // max(1, df.rdd.getNumPartitions())))
     cols = [F.col(quote(c)) for c in df.columns]
-    return df.select(*cols, F.explode(F.sequence(F.lit(1), F.lit(times))).alias(_COPY)).select(*cols)
+    if spread == 1:
+        return df.select(*cols, F.explode(F.sequence(F.lit(1), F.lit(times))).alias(_COPY)).select(*cols)
+    per_range = -(-times // spread)
+    ranges = (
+        df.select(*cols, F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias(_RANGE))
+        .repartition(spread, F.col(_RANGE))
+    )
+    first = F.col(_RANGE) * per_range + 1
+    last = F.least(first + per_range - 1, F.lit(times))
+    return (
+        ranges.where(first <= F.lit(times))
+        .select(*cols, F.explode(F.sequence(first, last)).alias(_COPY))
+        .select(*cols)
+    )
 
 
 def limit_rows(df: DataFrame, n: int, order_by: list[str | Column] | None = None) -> DataFrame:
