@@ -53,7 +53,11 @@ def _positional(df: DataFrame, columns: Sequence[str] | None, label_col: str) ->
     return df.select([F.col(quote(n)).alias(f"c{i}") for i, n in enumerate(names)]), names
 
 
-def _column_stats(field: StructField, value_col: str | None) -> tuple[dict[str, Column], dict[str, Column]]:
+SHIFT_SAMPLE_ROWS = 1000
+
+
+def _column_stats(field: StructField, value: Column | None, shifted: Column | None
+                  ) -> tuple[dict[str, Column], dict[str, Column]]:
     """Per-column statistics split into (fixed-width aggregates, text min/max).
 
     Fixed-width aggregates fit a compiled hash aggregate; text minimum and maximum need
@@ -65,9 +69,8 @@ def _column_stats(field: StructField, value_col: str | None) -> tuple[dict[str,
     none = F.lit(None).cast("string")
     fixed = {"count": F.count(c).cast("string")}
     text = {}
-    value = F.col(value_col) if value_col else (c if isinstance(dt, NumericType) else None)
     fixed["mean"] = F.avg(value).cast("string") if value is not None else none
-    fixed["stddev"] = F.stddev_samp(value).cast("string") if value is not None else none
+    fixed["stddev"] = F.stddev_samp(shifted).cast("string") if shifted is not None else none
     if isinstance(dt, (NumericType, *_ORDERED)):
         fixed["min"], fixed["max"] = F.min(c).cast("string"), F.max(c).cast("string")
     elif isinstance(dt, StringType):
@@ -77,6 +80,21 @@ def _column_stats(field: StructField, value_col: str | None) -> tuple[dict[str,
     return fixed, text
 
 
+def _sample_shifts(prepared: DataFrame, values: dict[int, str]) -> dict[int, object]:
+    """One value per numeric column from the first rows of the table (a bounded read).
+
+    The deviation is computed on values minus this shift: it does not change the
+    result, but for large values with a small spread (ids, epoch times) the differences
+    are small and exact, so no precision is lost to the magnitude.
+    """
+    if not values:
+        return {}
+    sample = prepared.limit(SHIFT_SAMPLE_ROWS).agg(
+        *[F.first(F.col(v), ignorenulls=True).alias(f"s{i}") for i, v in values.items()]
+    ).first()
+    return {i: sample[f"s{i}"] for i in values}
+
+
 def _aggregate(positional: DataFrame) -> DataFrame:
     """One row: ``__rows`` and ``<stat>_<i>`` for every statistic and column.
 
@@ -85,14 +103,25 @@ def _aggregate(positional: DataFrame) -> DataFrame:
     reads only its columns) whose one-row results are merged by a union.
     """
     fields = positional.schema.fields
-    value_cols = {i: f"v{i}" for i, f in enumerate(fields) if isinstance(f.dataType, StringType)}
+    values = {}
+    for i, f in enumerate(fields):
+        if isinstance(f.dataType, StringType):
+            values[i] = f"v{i}"
+        elif isinstance(f.dataType, NumericType):
+            values[i] = f.name
     prepared = positional.select(
         *[F.col(f.name) for f in fields],
-        *[number_or_null(F.col(fields[i].name)).alias(v) for i, v in value_cols.items()],
+        *[number_or_null(F.col(fields[i].name)).alias(v) for i, v in values.items() if v != fields[i].name],
     )
+    shifts = _sample_shifts(prepared, values)
     fixed_exprs, text_exprs = [F.count(F.lit(1)).alias(ROWS)], []
     for i, field in enumerate(fields):
-        fixed, text = _column_stats(field, value_cols.get(i))
+        value = F.col(values[i]) if i in values else None
+        shifted = None
+        if value is not None:
+            shift = shifts.get(i)
+            shifted = (value - F.lit(shift)).cast("double") if shift is not None else value
+        fixed, text = _column_stats(field, value, shifted)
         fixed_exprs += [expr.alias(f"{stat}_{i}") for stat, expr in fixed.items()]
         text_exprs += [expr.alias(f"{stat}_{i}") for stat, expr in text.items()]
     fixed_row = prepared.agg(*fixed_exprs)
