@@ -73,7 +73,8 @@ def profile_table(spark: SparkSession, input_table: str, output_table: str) -> i
         raise JobArgumentError("the output table must differ from the input table")
     df = table_scan(spark, input_table)
     n_rows, rows, schema = profile_with_row_count(df)
-    overwrite_table(spark.createDataFrame(rows, schema), output_table)
+    # Five rows: one file keeps them in statistic order when read back.
+    overwrite_table(spark.createDataFrame(rows, schema).coalesce(1), output_table)
     return n_rows
 
 
