@@ -117,6 +117,29 @@ def item_is_valid(item: Column) -> Column:
     return (F.size(fields) >= 3) & amount_readable(F.get(fields, 2))
 
 
+def valid_amounts(items: Column) -> Column:
+    """For an array of items: each item's amount when it is valid, else NULL.
+
+    Each item's fields are split once; NaN amounts stay NaN, so a NULL marks exactly the
+    bad items.
+    """
+    fields = F.transform(items, fields_of)
+    return F.transform(
+        fields,
+        lambda f: F.when((F.size(f) >= 3) & amount_readable(F.get(f, 2)), F.get(f, 2).try_cast("double")),
+    )
+
+
+def count_present(values: Column) -> Column:
+    """Number of non-NULL elements of an array."""
+    return F.size(F.filter(values, lambda x: x.isNotNull()))
+
+
+def sum_present(values: Column) -> Column:
+    """Sum of the non-NULL elements of an array of doubles, left to right (0 when none)."""
+    return F.aggregate(values, F.lit(0.0), lambda acc, x: acc + F.coalesce(x, F.lit(0.0)))
+
+
 def require_valid(item: Column) -> Column:
     """A true-valued column that fails the query, naming the item, when it is not valid."""
     return F.when(item_is_valid(item), F.lit(True)).otherwise(

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tablekit.functions.packed import (
     amount_of,
+    count_present,
     item_is_valid,
     item_outcome,
     item_reason,
@@ -26,7 +27,9 @@ from tablekit.functions.packed import (
     nan_aware_min,
     product_of,
     require_valid,
+    sum_present,
     ts_of,
+    valid_amounts,
 )
 from tablekit.operators.rows import first_n_with_position, with_global_position
 
@@ -191,21 +194,26 @@ def sorted_items_first_n(records: DataFrame, n: int = 100) -> DataFrame:
     return top.select("position", ID, "pos", "item")
 
 
-def _valid_total(items: Column) -> Column:
-    amounts = F.transform(F.filter(items, item_is_valid), amount_of)
-    return F.aggregate(amounts, F.lit(0.0), lambda acc, x: acc + x)
+def _with_valid_amounts(records: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` plus ``__items`` and ``__amounts`` (amount per item, NULL when bad), so
+    each item is parsed once; later projections read the two arrays."""
+    items = items_of(F.col(LINE))
+    return records.select(*keep, items.alias("__items")).select(
+        *keep, "__items", valid_amounts(F.col("__items")).alias("__amounts")
+    )
 
 
 def record_item_stats(records: DataFrame) -> DataFrame:
     """Per record, no shuffle: item count, valid count, total of valid amounts (0 when
     none, NaN when one is NaN), first and last item text (NULL when there are none)."""
-    items = items_of(F.col(LINE))
-    return records.select(
+    parsed = _with_valid_amounts(records, [ID, "received_at"])
+    items, amounts = F.col("__items"), F.col("__amounts")
+    return parsed.select(
         F.col(ID),
         F.col("received_at"),
         F.size(items).cast("int").alias("n_items"),
-        F.size(F.filter(items, item_is_valid)).cast("int").alias("n_valid"),
-        _valid_total(items).alias("total"),
+        count_present(amounts).cast("int").alias("n_valid"),
+        sum_present(amounts).alias("total"),
         F.get(items, 0).alias("first_item"),
         F.get(items, F.size(items) - 1).alias("last_item"),
     )
@@ -218,11 +226,9 @@ def account_amount_totals(records: DataFrame) -> DataFrame:
     with map-side partial aggregation, so an account holding a large share of the rows
     is pre-summed inside every task.
     """
-    items = items_of(F.col(LINE))
-    per_row = records.select(
-        "account_id",
-        F.size(F.filter(items, item_is_valid)).alias("n_valid"),
-        _valid_total(items).alias("total"),
+    amounts = F.col("__amounts")
+    per_row = _with_valid_amounts(records, ["account_id"]).select(
+        "account_id", count_present(amounts).alias("n_valid"), sum_present(amounts).alias("total")
     )
     return per_row.groupBy("account_id").agg(
         F.count(F.lit(1)).alias("n_rows"),

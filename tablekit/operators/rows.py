@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablekit.session import checkpoint_root
 from tablekit.sources.tables import quote
 
 _COPY = "__copy"
@@ -89,24 +88,29 @@ def with_global_position(df: DataFrame, order_by: list[Column], name: str = "pos
     """Add ``name``, the 1-based position of each row in the global ``order_by`` order.
 
     A window over the whole table would pull every row into one task. Instead the rows
-    are range-partitioned and sorted inside each partition, each row is tagged with its
-    partition and its index inside it, and the tagged rows are checkpointed so the tags
-    are fixed. Per-partition row counts (one row per partition, so a known, small size)
-    give each partition's offset, which is broadcast back.
+    are range-partitioned and sorted inside each partition, and each row's position is
+    its partition's offset plus its index inside the partition. The offsets come from
+    per-partition row counts: one row per partition, a size bounded by the partition
+    count, broadcast back. Both uses read the same range shuffle; the numbering is
+    deterministic even if a partition is recomputed, because range bounds are fixed
+    once, the order inside a partition is total, and rows tied on every sort key are
+    interchangeable (equal in all ordered columns).
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
+    ranged = df.repartitionByRange(*order_by)
     tagged = (
-        df.repartitionByRange(*order_by)
-        .sortWithinPartitions(*order_by)
+        ranged.sortWithinPartitions(*order_by)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_MONO, F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    # Counting a value built from every column keeps the optimizer from narrowing this
+    # branch, so it stays the same plan as the rows' branch and reuses its range
+    # shuffle; counting needs no sort.
+    every_column = F.xxhash64(*[F.col(quote(c)) for c in df.columns])
     offsets = (
-        tagged.groupBy(_PART)
-        .agg(F.count(F.lit(1)).alias(_COUNT))
+        ranged.withColumn(_PART, F.spark_partition_id())
+        .groupBy(_PART)
+        .agg(F.count(every_column).alias(_COUNT))
         .select(_PART, F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).alias(_OFFSET))
     )
     index_in_part = F.col(_MONO) - F.shiftleft(F.col(_PART).cast("long"), 33)

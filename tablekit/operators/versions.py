@@ -29,7 +29,7 @@ def latest_versions(df: DataFrame, key: str = "record_id",
     merging the same rows twice, gives the same result.
     """
     rest = [c for c in df.columns if c != key and c not in order]
-    fields = list(order) + rest
+    fields = list(dict.fromkeys(order)) + rest
     best = F.max(F.struct(*[F.col(quote(c)).alias(c) for c in fields])).alias("__best")
     return df.groupBy(F.col(quote(key)).alias(key)).agg(best).select(
         key, *[F.col("__best").getField(c).alias(c) for c in fields]

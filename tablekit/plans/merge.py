@@ -3,10 +3,16 @@
 Without a transactional table format there is no MERGE statement, so the target is
 laid out in hash buckets of the key (a ``_bucket`` partition column). A merge reads only
 the buckets the incoming rows touch (partition pruning), picks the latest version per
-key over old and new rows, cuts the lineage with a checkpoint in the shared checkpoint
-folder, and overwrites just those buckets (dynamic partition overwrite). Untouched
-buckets are never rewritten. Picking the latest version depends only on the set of rows,
-so replaying a batch, or merging batches in any order, leaves the same table.
+key over old and new rows, and overwrites just those buckets (dynamic partition
+overwrite: new files are written aside and swapped in at commit, so reading the same
+buckets in the same job is safe, and a failed task re-reads the old files). Untouched
+buckets are never rewritten. Rows are shuffled by bucket once, so the per-key choice
+needs no second shuffle and each bucket is written by one task as one file. Picking the
+latest version depends only on the set of rows, so replaying a batch, or merging
+batches in any order, leaves the same table.
+
+``buckets`` sets the unit of rewrite: size it so one bucket is a comfortable file
+(about a gigabyte) for the table's expected size.
 """
 
 from __future__ import annotations
@@ -15,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.operators.versions import BASKET_VERSION_ORDER, latest_versions
-from tablekit.session import checkpoint_root
 from tablekit.sources.sinks import overwrite_partitions
 
 BUCKET = "_bucket"
@@ -26,13 +31,19 @@ def bucket_of(key: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
+def _latest_by_bucket(rows: DataFrame, key: str, order, buckets: int) -> DataFrame:
+    """Latest version per key, computed after one shuffle by bucket (the bucket is a
+    function of the key, so that shuffle already groups every key)."""
+    clustered = rows.repartition(buckets, F.col(BUCKET))
+    return latest_versions(clustered, key, [BUCKET, *order]).select(*rows.columns)
+
+
 def merge_latest(spark: SparkSession, updates: DataFrame, table: str, key: str = "record_id",
                  order=BASKET_VERSION_ORDER, buckets: int = 64) -> None:
     """Merge ``updates`` into ``table`` keeping the latest version per ``key``."""
-    checkpoint_root(spark)
     incoming = updates.withColumn(BUCKET, bucket_of(key, buckets))
     if not spark.catalog.tableExists(table):
-        merged = latest_versions(incoming, key, list(order) + [BUCKET])
+        merged = _latest_by_bucket(incoming, key, order, buckets)
         merged.write.mode("overwrite").partitionBy(BUCKET).saveAsTable(table)
         return
     # The touched bucket numbers: at most ``buckets`` small ints.
@@ -41,5 +52,4 @@ def merge_latest(spark: SparkSession, updates: DataFrame, table: str, key: str =
         return
     current = spark.table(table).where(F.col(BUCKET).isin(touched))
     combined = current.unionByName(incoming.select(*current.columns))
-    merged = latest_versions(combined, key, list(order) + [BUCKET]).checkpoint(eager=True)
-    overwrite_partitions(merged, table)
+    overwrite_partitions(_latest_by_bucket(combined, key, order, buckets), table)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from tablekit.functions.packed import amount_of, item_is_valid, items_of
+from tablekit.functions.packed import count_present, items_of, sum_present, valid_amounts
 from tablekit.operators.packed import classified_items, valid_items
 from tablekit.plans.merge import merge_latest
 from tablekit.streaming.sinks import append_batch, merge_batch
@@ -133,12 +133,11 @@ def hourly_amounts(stream: DataFrame, table: str, checkpoint: str, watermark: st
     rows = stream.where(F.col("event_time").isNotNull())
     if watermark:
         rows = rows.withWatermark("event_time", watermark)
-    items = items_of(F.col("line"))
-    per_row = rows.select(
+    amounts = rows.select("event_time", valid_amounts(items_of(F.col("line"))).alias("__amounts"))
+    per_row = amounts.select(
         "event_time",
-        F.size(F.filter(items, item_is_valid)).alias("n_valid"),
-        F.aggregate(F.transform(F.filter(items, item_is_valid), amount_of), F.lit(0.0), lambda a, x: a + x)
-        .alias("total"),
+        count_present(F.col("__amounts")).alias("n_valid"),
+        sum_present(F.col("__amounts")).alias("total"),
     )
     hourly = per_row.groupBy(F.window("event_time", "1 hour").alias("window")).agg(
         F.count(F.lit(1)).alias("n_rows"),

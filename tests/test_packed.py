@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tablekit.functions import packed as pk
@@ -126,15 +125,14 @@ def test_global_position_matches_a_single_window(spark):
     assert [r["item"] for r in first] == [by_pos[p][2] for p in range(1, 101)]
 
 
-@pytest.mark.parametrize("line", ["p,t", "p,t,x", "|p,t,1", "p,t,1|q,t"])
-def test_strict_operators_fail_on_a_bad_item(spark, line):
+@pytest.mark.parametrize("line,bad", [("p,t", "p,t"), ("p,t,x", "p,t,x"), ("|p,t,1", ""), ("p,t,1|q,t", "q,t")])
+def test_strict_operators_fail_on_a_bad_item(spark, line, bad):
     df = records(spark, [(0, line)])
-    with pytest.raises(PySparkException, match="bad packed item"):
-        packed.sum_by_key(df).collect()
-    with pytest.raises(PySparkException, match="bad packed item"):
-        packed.record_amount_sum(df).collect()
-    with pytest.raises(PySparkException, match="bad packed item"):
-        packed.sort_items(df).collect()
+    # The sort runs two stages at once; Spark then wraps both failures in one error.
+    for operator in (packed.sum_by_key, packed.record_amount_sum, packed.sort_items, packed.items_parse):
+        with pytest.raises(Exception) as failure:
+            operator(df).collect()
+        assert f"bad packed item: '{bad}'" in str(failure.value)
 
 
 def test_record_item_stats_edges(spark):
