@@ -6,10 +6,11 @@ the buckets the incoming rows touch (partition pruning), picks the latest versio
 key over old and new rows, and overwrites just those buckets (dynamic partition
 overwrite: new files are written aside and swapped in at commit, so reading the same
 buckets in the same job is safe, and a failed task re-reads the old files). Untouched
-buckets are never rewritten. Rows are shuffled by bucket once, so the per-key choice
-needs no second shuffle and each bucket is written by one task as one file. Picking the
-latest version depends only on the set of rows, so replaying a batch, or merging
-batches in any order, leaves the same table.
+buckets are never rewritten. The latest version per key is picked with map-side partial
+aggregation (a key delivered very many times is reduced inside every task before any
+shuffle); the surviving rows, one per key, are then shuffled by bucket so each bucket
+is written by one task as one file. Picking the latest version depends only on the set
+of rows, so replaying a batch, or merging batches in any order, leaves the same table.
 
 ``buckets`` sets the unit of rewrite: size it so one bucket is a comfortable file
 (about a gigabyte) for the table's expected size.
@@ -32,10 +33,10 @@ def bucket_of(key: str, buckets: int):
 
 
 def _latest_by_bucket(rows: DataFrame, key: str, order, buckets: int) -> DataFrame:
-    """Latest version per key, computed after one shuffle by bucket (the bucket is a
-    function of the key, so that shuffle already groups every key)."""
-    clustered = rows.repartition(buckets, F.col(BUCKET))
-    return latest_versions(clustered, key, [BUCKET, *order]).select(*rows.columns)
+    """Latest version per key (pre-aggregated map-side), then one row per key
+    clustered by bucket for the write."""
+    latest = latest_versions(rows, key, [BUCKET, *order]).select(*rows.columns)
+    return latest.repartition(buckets, F.col(BUCKET))
 
 
 def merge_latest(spark: SparkSession, updates: DataFrame, table: str, key: str = "record_id",
