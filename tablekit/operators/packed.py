@@ -264,3 +264,27 @@ def late_arrival_counts(records: DataFrame, late_after: str = "24 hours") -> Dat
     return records.groupBy(F.to_date("received_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.count(F.when(late, 1)).alias("n_late")
     )
+
+
+def source_file_quality(records: DataFrame) -> DataFrame:
+    """Per landing file: rows, items, and items per validation outcome.
+
+    Each row is reduced to its counts in place (no explode), then files are summed with
+    map-side partial aggregation, so a file or collector holding a large share of the
+    rows is pre-summed inside every task.
+    """
+    outcomes = F.transform(items_of(F.col(LINE)), item_outcome)
+
+    def count_of(outcome: str) -> Column:
+        return F.size(F.filter(outcomes, lambda o: o == F.lit(outcome)))
+
+    per_row = records.select(
+        "source_file",
+        F.size(outcomes).alias("n_items"),
+        *[count_of(o).alias(f"n_{o}") for o in ("valid", "empty_item", "missing_field", "bad_amount")],
+    )
+    return per_row.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        *[F.sum(c).cast("long").alias(c) for c in ("n_items", "n_valid", "n_empty_item", "n_missing_field",
+                                                    "n_bad_amount")],
+    )

@@ -110,6 +110,26 @@ def account_amount_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packed.account_amount_totals(basket_lines(spark, tables_dir))
 
 
+def account_totals_named(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account totals with the account master's name, region and status.
+
+    The join runs after the totals are aggregated, so both sides hold one row per
+    account and a heavy buyer cannot skew it; adaptive execution picks a broadcast when
+    the measured size of a side allows. Accounts missing from the master (and the NULL
+    account) keep NULL master columns.
+    """
+    totals = packed.account_amount_totals(basket_lines(spark, tables_dir))
+    master = read_named(spark, tables_dir, "accounts").select("account_id", "account_name", "region_code", "status")
+    return totals.join(master, "account_id", "left").select(
+        "account_id", "account_name", "region_code", "status", "n_rows", "n_items", "total"
+    )
+
+
+def source_file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing file: rows, items and items per validation outcome."""
+    return packed.source_file_quality(basket_lines(spark, tables_dir))
+
+
 def approx_distinct_products_per_account(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct products per buying account."""
     return sketches.approx_distinct_products_per_account(basket_lines(spark, tables_dir))

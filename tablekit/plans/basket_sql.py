@@ -142,3 +142,33 @@ SELECT record_id, pos::INTEGER AS pos, product, ts, amount FROM valid
 ITEMS_BY_DAY_TABLE_SQL = BASKET_ITEMS_CTE + """
 SELECT record_id, pos::INTEGER AS pos, product, ts, amount, CAST(event_time AS DATE) AS event_day FROM valid
 """
+
+ACCOUNT_TOTALS_NAMED_SQL = BASKET_ITEMS_CTE + """
+, per_row AS (
+    SELECT s.row_no, s.account_id, count(v.item) AS n_valid, coalesce(sum(v.amount), 0.0) AS total
+    FROM split_lines s LEFT JOIN valid v ON s.row_no = v.row_no
+    GROUP BY s.row_no, s.account_id
+),
+totals AS (
+    SELECT account_id, count(*)::BIGINT AS n_rows, sum(n_valid)::BIGINT AS n_items, sum(total) AS total
+    FROM per_row GROUP BY account_id
+)
+SELECT t.account_id, a.account_name, a.region_code, a.status, t.n_rows, t.n_items, t.total
+FROM totals t LEFT JOIN accounts a ON t.account_id = a.account_id
+"""
+
+SOURCE_FILE_QUALITY_SQL = BASKET_ITEMS_CTE + """
+, per_row AS (
+    SELECT s.row_no, s.source_file, len(s.items) AS n_items,
+           count(c.item) FILTER (WHERE c.reason IS NULL) AS n_valid,
+           count(c.item) FILTER (WHERE c.reason = 'empty_item') AS n_empty_item,
+           count(c.item) FILTER (WHERE c.reason = 'missing_field') AS n_missing_field,
+           count(c.item) FILTER (WHERE c.reason = 'bad_amount') AS n_bad_amount
+    FROM split_lines s LEFT JOIN checked c ON s.row_no = c.row_no
+    GROUP BY s.row_no, s.source_file, s.items
+)
+SELECT source_file, count(*)::BIGINT AS n_rows, sum(n_items)::BIGINT AS n_items, sum(n_valid)::BIGINT AS n_valid,
+       sum(n_empty_item)::BIGINT AS n_empty_item, sum(n_missing_field)::BIGINT AS n_missing_field,
+       sum(n_bad_amount)::BIGINT AS n_bad_amount
+FROM per_row GROUP BY source_file
+"""

@@ -19,6 +19,8 @@ CASES = [
     (basket.key_amount_stats, basket_sql.KEY_AMOUNT_STATS_SQL),
     (basket.account_amount_totals, basket_sql.ACCOUNT_AMOUNT_TOTALS_SQL),
     (basket.record_item_stats, basket_sql.RECORD_ITEM_STATS_SQL),
+    (basket.account_totals_named, basket_sql.ACCOUNT_TOTALS_NAMED_SQL),
+    (basket.source_file_quality, basket_sql.SOURCE_FILE_QUALITY_SQL),
     (basket.product_daily_totals, basket_sql.PRODUCT_DAILY_TOTALS_SQL),
     (basket.top_products_by_amount, basket_sql.TOP_PRODUCTS_BY_AMOUNT_SQL),
     (basket.late_arrival_counts, basket_sql.LATE_ARRIVAL_COUNTS_SQL),
