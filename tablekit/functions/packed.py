@@ -6,9 +6,10 @@ returns :class:`~pyspark.sql.Column` objects, so the same rules run on exploded
 rows and inside higher-order functions (``transform``, ``filter``, ``aggregate``) that
 work on a whole record without a shuffle. Nothing leaves the JVM.
 
-Splitting follows the JVM ``String.split`` contract that the original jobs relied on:
-trailing empty pieces are dropped and a string made only of separators has no pieces,
-while an empty string is one empty piece. Nothing is trimmed or case-folded.
+Splitting follows the JVM ``String.split`` rules, which packed-record producers and
+consumers on the JVM share: trailing empty pieces are dropped and a string made only of
+separators has no pieces, while an empty string is one empty piece. Nothing is trimmed
+or case-folded.
 """
 
 from __future__ import annotations

@@ -7,9 +7,8 @@ items and aggregate with partial (map-side) aggregation: a product or account ho
 large share of all items is combined inside each task before anything is shuffled, so a
 hot key costs one small partial row per task, not a hot task.
 
-"Strict" operators follow the original jobs, which failed on a malformed item: they
-raise an error naming the first bad item they meet. The lenient operators skip or
-classify bad items instead.
+"Strict" operators treat a malformed item as a broken input: they raise an error naming
+the first bad item they meet. The lenient operators skip or classify bad items instead.
 """
 
 from __future__ import annotations
