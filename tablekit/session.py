@@ -13,12 +13,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job benefits from: adaptive execution re-plans shuffles at run time,
-# coalesces small partitions and splits skewed ones.
+# coalesces small partitions and splits skewed ones; streaming state lives in RocksDB,
+# off the JVM heap, so large de-duplication state does not pressure executors.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 

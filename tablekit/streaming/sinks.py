@@ -34,14 +34,15 @@ def append_batch(batch: DataFrame, batch_id: int, table: str) -> None:
         rows.write.mode("overwrite").partitionBy(BATCH).saveAsTable(table)
 
 
-def merge_batch(batch: DataFrame, batch_id: int, table: str, key: str | Sequence[str]) -> None:
+def merge_batch(batch: DataFrame, batch_id: int, table: str, key: str | Sequence[str], buckets: int = 8) -> None:
     """Merge ``batch`` into ``table`` by ``key``: per key, the row from the latest batch
-    id wins (ties, which only a replay produces, hold equal rows)."""
+    id wins (ties, which only a replay produces, hold equal rows). Aggregate tables
+    (one row per product or hour) are small, so few buckets suffice."""
     if not isinstance(key, str):
         raise ValueError("merge_batch takes a single key column")
     rows = batch.withColumn(BATCH, F.lit(batch_id).cast("long"))
     ordered_rest = [c for c in rows.columns if c not in (key, BATCH)]
-    merge_latest(batch.sparkSession, rows, table, key=key, order=[BATCH, *ordered_rest])
+    merge_latest(batch.sparkSession, rows, table, key=key, order=[BATCH, *ordered_rest], buckets=buckets)
 
 
 def read_appended(table_df: DataFrame) -> DataFrame:
