@@ -157,6 +157,11 @@ def sample_basket_lines(spark: SparkSession, tables_dir: str, fraction: float =
     return rows.sample_rows(basket_lines(spark, tables_dir), fraction, seed)
 
 
+def profile_basket_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile of the delivered rows themselves: ids, times, landing files, raw lines."""
+    return profile.describe_columns(basket_lines(spark, tables_dir))
+
+
 def profile_basket_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile of the valid items' product, ts and amount."""
     items = packed.valid_items(basket_lines(spark, tables_dir), [])

@@ -103,3 +103,9 @@ SELECT request_id, job_class, reason IS NULL AS accepted, reason FROM (
     FROM job_requests
 )
 """
+
+PROFILE_BASKET_LINES_SQL = profile_sql(
+    "basket_lines",
+    [("record_id", "number"), ("account_id", "number"), ("event_time", "time"), ("received_at", "time"),
+     ("source_file", "text"), ("line", "text")],
+)
