@@ -28,9 +28,9 @@ def replicate(df: DataFrame, times: int, spread: int | None = None) -> DataFrame
 
     Emitting copies in place keeps the input's partitioning, so a small input read by
     a few tasks would have those few tasks write every copy. The copy numbers are
-    therefore cut into ``spread`` ranges first, and each (row, range) pair is sent to
-    its own task, which emits that range: only ``rows x spread`` small pairs move, never
-    the copies. By default ``spread`` is the number of task slots per input partition
+    therefore cut into ``spread`` ranges first, and the (row, range) pairs are dealt out
+    evenly over ``spread`` tasks, each emitting its ranges: only ``rows x spread`` small
+    pairs move, never the copies. By default ``spread`` is the number of task slots per input partition
     (1, no shuffle at all, when the input is already as wide as the cluster).
     """
     if isinstance(times, bool) or not isinstance(times, int):
@@ -46,10 +46,9 @@ def replicate(df: DataFrame, times: int, spread: int | None = None) -> DataFrame
     if spread == 1:
         return df.select(*cols, F.explode(F.sequence(F.lit(1), F.lit(times))).alias(_COPY)).select(*cols)
     per_range = -(-times // spread)
-    ranges = (
-        df.select(*cols, F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias(_RANGE))
-        .repartition(spread, F.col(_RANGE))
-    )
+    # Round-robin spreads the (row, range) pairs evenly over ``spread`` tasks; Spark
+    # sorts before a round-robin shuffle, so a retried task gets the same pairs.
+    ranges = df.select(*cols, F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias(_RANGE)).repartition(spread)
     first = F.col(_RANGE) * per_range + 1
     last = F.least(first + per_range - 1, F.lit(times))
     return (
