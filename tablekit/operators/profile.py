@@ -20,6 +20,7 @@ as ``summary`` or ``a.b`` cannot clash or be misread, and the real names are res
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
@@ -81,18 +82,24 @@ def _column_stats(field: StructField, value: Column | None, shifted: Column | No
 
 
 def _sample_shifts(prepared: DataFrame, values: dict[int, str]) -> dict[int, object]:
-    """One value per numeric column from the first rows of the table (a bounded read).
+    """One value per numeric column from the first rows of the table.
 
     The deviation is computed on values minus this shift: it does not change the
     result, but for large values with a small spread (ids, epoch times) the differences
-    are small and exact, so no precision is lost to the magnitude.
+    are small and exact, so no precision is lost to the magnitude. The sample is a
+    take of at most :data:`SHIFT_SAMPLE_ROWS` rows, which scans only the first splits
+    it needs, not every split of the table.
     """
     if not values:
         return {}
-    sample = prepared.limit(SHIFT_SAMPLE_ROWS).agg(
-        *[F.first(F.col(v), ignorenulls=True).alias(f"s{i}") for i, v in values.items()]
-    ).first()
-    return {i: sample[f"s{i}"] for i in values}
+    sample = prepared.select(*[F.col(v) for v in values.values()]).limit(SHIFT_SAMPLE_ROWS).collect()
+    def usable(value) -> bool:
+        return value is not None and (not isinstance(value, float) or math.isfinite(value))
+
+    shifts = {}
+    for position, i in enumerate(values):
+        shifts[i] = next((row[position] for row in sample if usable(row[position])), None)
+    return shifts
 
 
 def _aggregate(positional: DataFrame) -> DataFrame:

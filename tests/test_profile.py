@@ -142,3 +142,10 @@ def test_approx_percentiles_and_distinct(spark, sf001):
         assert abs(distinct[c] - exact) <= 0.05 * exact
     empty = profile.approx_column_distinct(df.limit(0))
     assert {r[0]: r[1] for r in empty.collect()} == {c: 0 for c in df.columns}
+
+
+def test_deviation_with_non_finite_values_first(spark):
+    df = spark.createDataFrame([(float("nan"),), (1.0,), (3.0,)], "x double")
+    assert as_dict(profile.describe_columns(df))["stddev"]["x"] == "NaN"
+    finite = spark.createDataFrame([(None,), (1e12 + 1,), (1e12 + 3,)], "x double")
+    assert float(as_dict(profile.describe_columns(finite))["stddev"]["x"]) == math.sqrt(2.0)
