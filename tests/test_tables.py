@@ -115,3 +115,18 @@ def test_smoke_write(spark, sf001):
     assert smoke_write(spark, "False", table) is False and not spark.catalog.tableExists(table)
     with pytest.raises(JobArgumentError):
         smoke_write(spark, "yes", table)
+
+
+def test_command_line_entry(spark, sf001):
+    from tablekit.plans.jobs import run
+
+    source, out = fresh_table_name("t_cli_src"), fresh_table_name("t_cli_out")
+    for argv in (["profile_table", source, source, "app"], ["load_csv", "x.csv", out, "0", "app", ""],
+                 ["smoke_write", "maybe", out, "app"], ["load_cvs", "x"], ["profile_table", source]):
+        with pytest.raises(JobArgumentError):
+            run(argv, spark)
+        assert not spark.catalog.tableExists(out)
+    sinks.overwrite_table(catalog.accounts(spark, sf001), source)
+    assert run(["profile_table", source, out, "app"], spark) == 0
+    assert [r[0] for r in table_scan(spark, out).collect()] == ["count", "mean", "stddev", "min", "max"]
+    assert run(["smoke_write", "TRUE", fresh_table_name("t_cli_smoke"), "app"], spark) == 0
