@@ -1,9 +1,9 @@
 """Session helpers: a tuned session for command-line jobs and shared working folders.
 
-Jobs never pick a machine-local folder for data that must outlive a task. Lineage is cut
-and streaming progress is kept under the folder the cluster names in
-``spark.checkpoint.dir``; only when that is unset does a job fall back to a folder inside
-the catalog's warehouse, which is shared storage by construction.
+Jobs never pick a machine-local folder for data that must outlive a task. Streaming
+progress and state, staged files and any lineage cut live under the folder the cluster
+names in ``spark.checkpoint.dir``; only when that is unset does a job fall back to a
+folder inside the catalog's warehouse, which is shared storage by construction.
 """
 
 from __future__ import annotations
