@@ -55,6 +55,8 @@ def _positional(df: DataFrame, columns: Sequence[str] | None, label_col: str) ->
 
 
 SHIFT_SAMPLE_ROWS = 1000
+# Columns per generated aggregate; five statistics each.
+COLUMN_BATCH = 20
 
 
 def _column_stats(field: StructField, value: Column | None, shifted: Column | None
@@ -102,13 +104,18 @@ def _sample_shifts(prepared: DataFrame, values: dict[int, str]) -> dict[int, obj
     return shifts
 
 
-def _aggregate(positional: DataFrame) -> DataFrame:
-    """One row: ``__rows`` and ``<stat>_<i>`` for every statistic and column.
+def _cells(positional: DataFrame, batch: int | None = None) -> dict[str, str | None]:
+    """Every profile cell, keyed ``<stat>_<i>``, plus the row count under ``__rows``.
 
     Text that reads as a number is converted once per value in a projection. The
-    fixed-width statistics and the text minimum/maximum run as two aggregates (each
-    reads only its columns) whose one-row results are merged by a union.
+    fixed-width statistics and the text minimum/maximum run as separate aggregates,
+    and wide tables are aggregated in batches of ``batch`` columns so each generated
+    aggregate stays small; on columnar storage each batch reads only its own columns,
+    so batching adds no I/O. Each aggregate's single row is turned into narrow
+    (name, value) pairs and all pairs are fetched in one job: ``5 x columns + 1``
+    cells, whatever the table's size.
     """
+    batch = batch or COLUMN_BATCH
     fields = positional.schema.fields
     values = {}
     for i, f in enumerate(fields):
@@ -121,51 +128,54 @@ def _aggregate(positional: DataFrame) -> DataFrame:
         *[number_or_null(F.col(fields[i].name)).alias(v) for i, v in values.items() if v != fields[i].name],
     )
     shifts = _sample_shifts(prepared, values)
-    fixed_exprs, text_exprs = [F.count(F.lit(1)).alias(ROWS)], []
-    for i, field in enumerate(fields):
-        value = F.col(values[i]) if i in values else None
-        shifted = None
-        if value is not None:
-            shift = shifts.get(i)
-            shifted = (value - F.lit(shift)).cast("double") if shift is not None else value
-        fixed, text = _column_stats(field, value, shifted)
-        fixed_exprs += [expr.alias(f"{stat}_{i}") for stat, expr in fixed.items()]
-        text_exprs += [expr.alias(f"{stat}_{i}") for stat, expr in text.items()]
-    fixed_row = prepared.agg(*fixed_exprs)
-    if not text_exprs:
-        return fixed_row
-    text_row = positional.agg(*text_exprs)
-    both = fixed_row.unionByName(text_row, allowMissingColumns=True)
-    return both.agg(*[F.first(c, ignorenulls=True).alias(c) for c in both.columns])
-
-
-def describe_columns(df: DataFrame, columns: Sequence[str] | None = None, label_col: str = "summary") -> DataFrame:
-    """The five-row profile of ``df`` (lazy): ``label_col`` then one text column per column."""
-    positional, names = _positional(df, columns, label_col)
-    n = len(names)
-    one_row = _aggregate(positional)
-    rows = F.array(
-        *[
-            F.struct(F.lit(stat).alias(label_col), *[F.col(f"{stat}_{i}").alias(f"c{i}") for i in range(n)])
-            for stat in STATISTICS
-        ]
-    )
-    return one_row.select(F.inline(rows)).toDF(label_col, *names)
+    aggregates = [prepared.agg(F.count(F.lit(1)).cast("string").alias(ROWS))]
+    for start in range(0, len(fields), batch):
+        fixed_exprs, text_exprs = [], []
+        for i in range(start, min(start + batch, len(fields))):
+            value = F.col(values[i]) if i in values else None
+            shifted = None
+            if value is not None:
+                shift = shifts.get(i)
+                shifted = (value - F.lit(shift)).cast("double") if shift is not None else value
+            fixed, text = _column_stats(fields[i], value, shifted)
+            fixed_exprs += [expr.alias(f"{stat}_{i}") for stat, expr in fixed.items()]
+            text_exprs += [expr.alias(f"{stat}_{i}") for stat, expr in text.items()]
+        aggregates.append(prepared.agg(*fixed_exprs))
+        if text_exprs:
+            aggregates.append(positional.agg(*text_exprs))
+    pairs = None
+    for one_row in aggregates:
+        narrow = one_row.select(
+            F.inline(F.array(*[F.struct(F.lit(c).alias("k"), F.col(c).cast("string").alias("v"))
+                               for c in one_row.columns]))
+        )
+        pairs = narrow if pairs is None else pairs.unionAll(narrow)
+    return {row["k"]: row["v"] for row in pairs.collect()}
 
 
 def profile_with_row_count(df: DataFrame, columns: Sequence[str] | None = None,
                            label_col: str = "summary") -> tuple[int, list[Row], StructType]:
-    """Run the profile aggregate once and return (row count, the five rows, their schema).
+    """Profile ``df`` and return (row count, the five rows, their schema).
 
-    The aggregate result is one row of ``5 x columns`` cells, so bringing it to the
-    driver costs the same whatever the table's size; it spares a second scan for the
-    row count.
+    The statistics are a fixed number of cells per column, so bringing them to the
+    driver costs the same whatever the table's size (Spark's own ``describe`` does the
+    same); the row count comes from the same pass.
     """
     positional, names = _positional(df, columns, label_col)
-    agg = _aggregate(positional).first()
-    rows = [Row(*([stat] + [agg[f"{stat}_{i}"] for i in range(len(names))])) for stat in STATISTICS]
+    cells = _cells(positional)
+    rows = [Row(*([stat] + [cells[f"{stat}_{i}"] for i in range(len(names))])) for stat in STATISTICS]
     schema = StructType([StructField(label_col, StringType())] + [StructField(n, StringType()) for n in names])
-    return int(agg[ROWS]), rows, schema
+    return int(cells[ROWS]), rows, schema
+
+
+def describe_columns(df: DataFrame, columns: Sequence[str] | None = None, label_col: str = "summary") -> DataFrame:
+    """The five-row profile of ``df``: ``label_col`` then one text column per column.
+
+    Computed when called (as Spark's ``describe`` is); the result is a small local
+    table of five rows.
+    """
+    _, rows, schema = profile_with_row_count(df, columns, label_col)
+    return df.sparkSession.createDataFrame(rows, schema)
 
 
 def approx_percentiles(df: DataFrame, quantiles: Sequence[float] = (0.25, 0.5, 0.75),
