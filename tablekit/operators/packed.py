@@ -254,6 +254,32 @@ def top_products_by_amount(records: DataFrame, n: int = 10) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "product", "total")
 
 
+def collector_of(source_file: Column) -> Column:
+    """The collector named in a landing file path ``.../<collector>-<suffix>.txt``: the
+    file name up to its last ``-`` ('' when the name has none)."""
+    name = F.regexp_extract(source_file, r"([^/]*)$", 1)
+    return F.regexp_extract(name, r"^(.*)-[^-]*$", 1)
+
+
+def late_items_by_collector(records: DataFrame, late_after: str = "24 hours") -> DataFrame:
+    """Per collector and arrival day: rows, rows that came more than ``late_after``
+    after their basket, and the items those late rows hold."""
+    late = F.col("event_time").isNotNull() & (
+        F.col("event_time") < F.col("received_at") - F.expr(f"INTERVAL {late_after}")
+    )
+    per_row = records.select(
+        collector_of(F.col("source_file")).alias("collector"),
+        F.to_date("received_at").alias("day"),
+        late.alias("__late"),
+        F.size(items_of(F.col(LINE))).alias("__items"),
+    )
+    return per_row.groupBy("collector", "day").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.when(F.col("__late"), 1)).alias("n_late"),
+        F.coalesce(F.sum(F.when(F.col("__late"), F.col("__items"))), F.lit(0)).cast("long").alias("n_late_items"),
+    )
+
+
 def late_arrival_counts(records: DataFrame, late_after: str = "24 hours") -> DataFrame:
     """Per arrival day: rows, and rows whose basket time lies more than ``late_after``
     before their arrival (rows without a basket time are never late)."""

@@ -152,6 +152,11 @@ def late_arrival_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packed.late_arrival_counts(basket_lines(spark, tables_dir))
 
 
+def late_items_by_collector(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per collector and arrival day: rows, late rows and the items they hold."""
+    return packed.late_items_by_collector(basket_lines(spark, tables_dir))
+
+
 def sample_basket_lines(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     """A repeatable Bernoulli sample of about ``fraction`` of the delivered rows."""
     return rows.sample_rows(basket_lines(spark, tables_dir), fraction, seed)

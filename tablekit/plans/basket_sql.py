@@ -172,3 +172,16 @@ SELECT source_file, count(*)::BIGINT AS n_rows, sum(n_items)::BIGINT AS n_items,
        sum(n_bad_amount)::BIGINT AS n_bad_amount
 FROM per_row GROUP BY source_file
 """
+
+LATE_ITEMS_BY_COLLECTOR_SQL = BASKET_ITEMS_CTE + """
+, per_row AS (
+    SELECT regexp_extract(regexp_extract(source_file, '([^/]*)$', 1), '^(.*)-[^-]*$', 1) AS collector,
+           CAST(received_at AS DATE) AS day,
+           coalesce(event_time < received_at - INTERVAL 24 HOUR, false) AS late,
+           len(items) AS n_items
+    FROM split_lines
+)
+SELECT collector, day, count(*)::BIGINT AS n_rows, (count(*) FILTER (WHERE late))::BIGINT AS n_late,
+       coalesce(sum(n_items) FILTER (WHERE late), 0)::BIGINT AS n_late_items
+FROM per_row GROUP BY collector, day
+"""

@@ -24,6 +24,7 @@ CASES = [
     (basket.product_daily_totals, basket_sql.PRODUCT_DAILY_TOTALS_SQL),
     (basket.top_products_by_amount, basket_sql.TOP_PRODUCTS_BY_AMOUNT_SQL),
     (basket.late_arrival_counts, basket_sql.LATE_ARRIVAL_COUNTS_SQL),
+    (basket.late_items_by_collector, basket_sql.LATE_ITEMS_BY_COLLECTOR_SQL),
     (basket.duplicate_record_report, basket_sql.DUPLICATE_RECORD_REPORT_SQL),
     (basket.dedup_basket_lines, basket_sql.DEDUP_BASKET_LINES_SQL),
     (basket.basket_upsert, basket_sql.BASKET_UPSERT_SQL),
