@@ -105,7 +105,7 @@ def test_single_column_file_keeps_null_rows(spark):
     assert sorted(got, key=str) == sorted(["true", None, "TRUE", None, None, "yes"], key=str)
 
 
-def test_load_job_checks_arguments_and_replaces(spark):
+def test_load_job_validates_arguments_and_replaces(spark):
     folder = write_file(MIXED)
     table = fresh_table_name("t_load")
     for bad_times in (0, -1, 2.5):
