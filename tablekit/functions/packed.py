@@ -114,8 +114,7 @@ def item_outcome(item: Column) -> Column:
 
 def item_is_valid(item: Column) -> Column:
     """True when the item has at least three fields and a readable amount."""
-    fields = fields_of(item)
-    return (F.size(fields) >= 3) & amount_readable(F.get(fields, 2))
+    return _fields_valid(fields_of(item))
 
 
 def valid_amounts(items: Column) -> Column:
@@ -141,11 +140,22 @@ def sum_present(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda acc, x: acc + F.coalesce(x, F.lit(0.0)))
 
 
+def _fields_valid(fields: Column) -> Column:
+    return (F.size(fields) >= 3) & amount_readable(F.get(fields, 2))
+
+
+def _fail_naming(item: Column) -> Column:
+    return F.raise_error(F.concat(F.lit("bad packed item: '"), F.coalesce(item, F.lit("NULL")), F.lit("'")))
+
+
 def require_valid(item: Column) -> Column:
     """A true-valued column that fails the query, naming the item, when it is not valid."""
-    return F.when(item_is_valid(item), F.lit(True)).otherwise(
-        F.raise_error(F.concat(F.lit("bad packed item: '"), F.coalesce(item, F.lit("NULL")), F.lit("'")))
-    )
+    return F.when(item_is_valid(item), F.lit(True)).otherwise(_fail_naming(item))
+
+
+def require_fields_valid(item: Column, fields: Column) -> Column:
+    """As :func:`require_valid`, for an item whose fields (:func:`fields_of`) are at hand."""
+    return F.when(_fields_valid(fields), F.lit(True)).otherwise(_fail_naming(item))
 
 
 def nan_aware_min(x: Column) -> Column:

@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 from tablekit.functions.packed import (
     amount_of,
     count_present,
+    fields_of,
     item_is_valid,
     item_outcome,
     item_reason,
     items_of,
     nan_aware_min,
     product_of,
+    require_fields_valid,
     require_valid,
     sum_present,
     ts_of,
@@ -176,8 +178,11 @@ def _sort_order() -> list[Column]:
 
 
 def _sortable_items(records: DataFrame) -> DataFrame:
-    items = explode_items(records, [ID]).where(require_valid(F.col("item")))
-    return items.select(ID, "pos", "item", ts_of(F.col("item")).alias("ts"))
+    """Items with their time text; every item's fields are split once."""
+    items = explode_items(records, [ID]).select(ID, "pos", "item", fields_of(F.col("item")).alias("__fields"))
+    fields = F.col("__fields")
+    checked = items.where(require_fields_valid(F.col("item"), fields))
+    return checked.select(ID, "pos", "item", F.get(fields, 1).alias("ts"))
 
 
 def sort_items(records: DataFrame) -> DataFrame:
