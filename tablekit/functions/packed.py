@@ -89,7 +89,12 @@ def amount_readable(text: Column) -> Column:
 
 def amount_of(item: Column) -> Column:
     """The item's amount as a double, NULL unless the amount text is readable."""
-    text = amount_text_of(item)
+    return amount_from_fields(fields_of(item))
+
+
+def amount_from_fields(fields: Column) -> Column:
+    """The amount of an item given its fields (:func:`fields_of`), or NULL."""
+    text = F.get(fields, 2)
     return F.when(amount_readable(text), text.try_cast("double"))
 
 
@@ -99,7 +104,11 @@ def item_reason(item: Column) -> Column:
     ``empty_item`` for '', else ``missing_field`` for fewer than three fields, else
     ``bad_amount`` when the third field does not read as a double.
     """
-    fields = fields_of(item)
+    return reason_from_fields(item, fields_of(item))
+
+
+def reason_from_fields(item: Column, fields: Column) -> Column:
+    """As :func:`item_reason`, for an item whose fields are at hand."""
     return (
         F.when(item == F.lit(""), F.lit(EMPTY_ITEM))
         .when(F.size(fields) < 3, F.lit(MISSING_FIELD))
@@ -114,7 +123,7 @@ def item_outcome(item: Column) -> Column:
 
 def item_is_valid(item: Column) -> Column:
     """True when the item has at least three fields and a readable amount."""
-    return _fields_valid(fields_of(item))
+    return fields_valid(fields_of(item))
 
 
 def valid_amounts(items: Column) -> Column:
@@ -140,7 +149,8 @@ def sum_present(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda acc, x: acc + F.coalesce(x, F.lit(0.0)))
 
 
-def _fields_valid(fields: Column) -> Column:
+def fields_valid(fields: Column) -> Column:
+    """True when an item's fields make it valid: three or more, the third readable."""
     return (F.size(fields) >= 3) & amount_readable(F.get(fields, 2))
 
 
@@ -155,7 +165,7 @@ def require_valid(item: Column) -> Column:
 
 def require_fields_valid(item: Column, fields: Column) -> Column:
     """As :func:`require_valid`, for an item whose fields (:func:`fields_of`) are at hand."""
-    return F.when(_fields_valid(fields), F.lit(True)).otherwise(_fail_naming(item))
+    return F.when(fields_valid(fields), F.lit(True)).otherwise(_fail_naming(item))
 
 
 def nan_aware_min(x: Column) -> Column:

@@ -17,19 +17,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablekit.functions.packed import (
+    amount_from_fields,
     amount_of,
     count_present,
     fields_of,
-    item_is_valid,
+    fields_valid,
     item_outcome,
-    item_reason,
     items_of,
     nan_aware_min,
     product_of,
+    reason_from_fields,
     require_fields_valid,
     require_valid,
     sum_present,
-    ts_of,
     valid_amounts,
 )
 from tablekit.operators.rows import first_n_with_position, with_global_position
@@ -56,13 +56,19 @@ def items_explode(records: DataFrame) -> DataFrame:
     return explode_items(records)
 
 
+def _itemized(records: DataFrame, keep: list[str]) -> DataFrame:
+    """Exploded items with their fields split once (``__fields``)."""
+    items = explode_items(records, [c for c in keep if c != "pos"])
+    return items.withColumn("__fields", fields_of(F.col("item")))
+
+
 def _parsed(items: DataFrame, keep: list[str]) -> DataFrame:
-    item = F.col("item")
+    item, fields = F.col("item"), F.col("__fields")
     return items.select(
         *[F.col(c) for c in keep],
         product_of(item).alias("product"),
-        ts_of(item).alias("ts"),
-        amount_of(item).alias("amount"),
+        F.get(fields, 1).alias("ts"),
+        amount_from_fields(fields).alias("amount"),
     )
 
 
@@ -73,30 +79,28 @@ def items_parse(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     first that does not, naming it.
     """
     keep = [ID, "pos"] if keep is None else keep
-    items = explode_items(records, [c for c in keep if c != "pos"])
-    checked = items.where(require_valid(F.col("item")))
-    return _parsed(checked, keep)
+    items = _itemized(records, keep)
+    return _parsed(items.where(require_fields_valid(F.col("item"), F.col("__fields"))), keep)
 
 
 def valid_items(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Lenient parse: the valid items only, with ``product``, ``ts`` and ``amount``."""
     keep = [ID, "pos"] if keep is None else keep
-    items = explode_items(records, [c for c in keep if c != "pos"])
-    return _parsed(items.where(item_is_valid(F.col("item"))), keep)
+    items = _itemized(records, keep)
+    return _parsed(items.where(fields_valid(F.col("__fields"))), keep)
 
 
 def classified_items(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Every item with its ``reason`` (NULL when valid) and parsed fields."""
     keep = [ID, "pos"] if keep is None else keep
-    items = explode_items(records, [c for c in keep if c != "pos"])
-    item = F.col("item")
-    return items.select(
+    item, fields = F.col("item"), F.col("__fields")
+    return _itemized(records, keep).select(
         *[F.col(c) for c in keep],
         item,
-        item_reason(item).alias("reason"),
+        reason_from_fields(item, fields).alias("reason"),
         product_of(item).alias("product"),
-        ts_of(item).alias("ts"),
-        amount_of(item).alias("amount"),
+        F.get(fields, 1).alias("ts"),
+        amount_from_fields(fields).alias("amount"),
     )
 
 

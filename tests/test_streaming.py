@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from tablekit.functions import packed as pk
 from tablekit.operators import packed, rows
 from tablekit.operators.versions import latest_versions
 from tablekit.plans import basket
@@ -56,12 +57,12 @@ def test_running_totals(spark, tables):
     expected = packed.key_amount_stats(lines).select("product", "n_items", "total")
     assert_same_rows(read_appended(table_scan(spark, totals)).collect(), expected.collect())
     staged_run(spark, tables, lambda s, c: jobs.hourly_amounts(s, hourly, c))
-    items = F.filter(packed.items_of(F.col("line")), packed.item_is_valid)
+    items = F.filter(pk.items_of(F.col("line")), pk.item_is_valid)
     batch = (
         lines.where(F.col("event_time").isNotNull())
         .select(F.date_trunc("hour", "event_time").alias("window_start"),
                 F.size(items).alias("n"),
-                F.aggregate(F.transform(items, packed.amount_of), F.lit(0.0), lambda a, x: a + x).alias("t"))
+                F.aggregate(F.transform(items, pk.amount_of), F.lit(0.0), lambda a, x: a + x).alias("t"))
         .groupBy("window_start")
         .agg(F.count(F.lit(1)), F.sum("n").cast("long"), F.sum("t"))
     )
