@@ -5,6 +5,8 @@ records with DuckDB's own list and regular-expression functions, so it checks th
 Spark parser rather than restating it. The tests run both and compare.
 """
 
+from tablekit.plans.catalog_sql import profile_sql
+
 # Shared common table expressions: delivered rows, their items, fields and validity.
 BASKET_ITEMS_CTE = r"""
 WITH delivered AS (
@@ -185,3 +187,7 @@ SELECT collector, day, count(*)::BIGINT AS n_rows, (count(*) FILTER (WHERE late)
        coalesce(sum(n_items) FILTER (WHERE late), 0)::BIGINT AS n_late_items
 FROM per_row GROUP BY collector, day
 """
+
+PROFILE_BASKET_ITEMS_SQL = BASKET_ITEMS_CTE + profile_sql(
+    "(SELECT product, ts, amount FROM valid)", [("product", "text"), ("ts", "text"), ("amount", "number")]
+)
