@@ -191,3 +191,17 @@ FROM per_row GROUP BY collector, day
 PROFILE_BASKET_ITEMS_SQL = BASKET_ITEMS_CTE + profile_sql(
     "(SELECT product, ts, amount FROM valid)", [("product", "text"), ("ts", "text"), ("amount", "number")]
 )
+
+HOT_PRODUCT_SHARE_SQL = BASKET_ITEMS_CTE + """
+, counts AS (
+    SELECT CAST(event_time AS DATE) AS day, product, count(*) AS n FROM checked GROUP BY 1, 2
+),
+ranked AS (
+    SELECT day, product, n, sum(n) OVER (PARTITION BY day) AS n_items,
+           row_number() OVER (PARTITION BY day ORDER BY n DESC, product) AS rank_in_day
+    FROM counts
+)
+SELECT day, n_items::BIGINT AS n_items, product AS top_product, n::BIGINT AS top_items,
+       n / n_items AS top_share
+FROM ranked WHERE rank_in_day = 1
+"""
