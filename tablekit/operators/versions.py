@@ -56,3 +56,46 @@ def duplicate_record_report(df: DataFrame, key: str = "record_id", content: str
 def order_columns(columns: Sequence[str]) -> list[Column]:
     """Column objects for ``columns`` with names quoted."""
     return [F.col(quote(c)) for c in columns]
+
+
+def record_corrections(df: DataFrame, key: str = "record_id",
+                       order: Sequence[str] = BASKET_VERSION_ORDER) -> DataFrame:
+    """For each record delivered with two or more distinct lines (NULL counting as one
+    line), compare its first and latest version item by item (by position in the
+    line): items ``added`` (only in the latest), ``dropped`` (only in the first),
+    ``replaced`` (both, different text) and ``kept``, plus ``n_versions``, the number of
+    distinct lines. First and latest follow the version order (arrival time first).
+
+    First and latest come from one aggregate per record (map-side partial); the items
+    of the two versions are then matched on (record, position), one row each.
+    """
+    from tablekit.functions.packed import items_of
+
+    fields = list(order)
+    version = F.struct(*[F.col(quote(c)).alias(c) for c in fields])
+    per_record = (
+        df.groupBy(key)
+        .agg(
+            F.min(version).alias("__first"),
+            F.max(version).alias("__last"),
+            F.count_distinct(F.col("line")).alias("__versions"),
+            F.max(F.when(F.col("line").isNull(), 1).otherwise(0)).alias("__null_line"),
+        )
+        .where(F.col("__versions") + F.col("__null_line") >= 2)
+    )
+    first = per_record.select(key, F.posexplode(items_of(F.col("__first.line"))).alias("pos", "first_item"))
+    last = per_record.select(key, F.posexplode(items_of(F.col("__last.line"))).alias("pos", "last_item"))
+    matched = first.join(last, [key, "pos"], "full_outer")
+    counts = matched.groupBy(key).agg(
+        F.count(F.when(F.col("first_item").isNull(), 1)).alias("added"),
+        F.count(F.when(F.col("last_item").isNull(), 1)).alias("dropped"),
+        F.count(F.when(F.col("first_item") != F.col("last_item"), 1)).alias("replaced"),
+        F.count(F.when(F.col("first_item") == F.col("last_item"), 1)).alias("kept"),
+    )
+    return per_record.select(key, (F.col("__versions") + F.col("__null_line")).alias("n_versions")).join(
+        counts, key, "left"
+    ).select(
+        key,
+        F.col("n_versions").cast("long").alias("n_versions"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("added", "dropped", "replaced", "kept")],
+    )

@@ -152,6 +152,12 @@ def duplicate_record_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return versions.duplicate_record_report(basket_lines(spark, tables_dir))
 
 
+def record_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per corrected record: versions, and items added, dropped, replaced and kept
+    between its first and latest version."""
+    return versions.record_corrections(basket_lines(spark, tables_dir))
+
+
 def late_arrival_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per arrival day: rows, and rows that came more than a day after their basket."""
     return packed.late_arrival_counts(basket_lines(spark, tables_dir))

@@ -205,3 +205,43 @@ SELECT day, n_items::BIGINT AS n_items, product AS top_product, n::BIGINT AS top
        n / n_items AS top_share
 FROM ranked WHERE rank_in_day = 1
 """
+
+RECORD_CORRECTIONS_SQL = """
+WITH ranked AS (
+    SELECT *,
+        row_number() OVER (PARTITION BY record_id ORDER BY received_at, line NULLS FIRST, source_file NULLS FIRST,
+                           account_id NULLS FIRST, event_time NULLS FIRST) AS first_rank,
+        row_number() OVER (PARTITION BY record_id ORDER BY received_at DESC, line DESC NULLS LAST,
+                           source_file DESC NULLS LAST, account_id DESC NULLS LAST,
+                           event_time DESC NULLS LAST) AS last_rank
+    FROM basket_lines
+),
+corrected AS (
+    SELECT record_id, count(DISTINCT line) + max(CASE WHEN line IS NULL THEN 1 ELSE 0 END) AS n_versions
+    FROM basket_lines GROUP BY record_id
+    HAVING count(DISTINCT line) + max(CASE WHEN line IS NULL THEN 1 ELSE 0 END) >= 2
+),
+split AS (
+    SELECT record_id, first_rank, last_rank,
+        CASE WHEN line IS NULL OR (line <> '' AND rtrim(line, '|') = '') THEN []::VARCHAR[]
+             ELSE string_split(rtrim(line, '|'), '|') END AS items
+    FROM ranked WHERE first_rank = 1 OR last_rank = 1
+),
+first_items AS (
+    SELECT record_id, unnest(items) AS item, unnest(range(len(items))) AS pos FROM split WHERE first_rank = 1
+),
+last_items AS (
+    SELECT record_id, unnest(items) AS item, unnest(range(len(items))) AS pos FROM split WHERE last_rank = 1
+),
+matched AS (
+    SELECT coalesce(f.record_id, l.record_id) AS record_id, f.item AS first_item, l.item AS last_item
+    FROM first_items f FULL OUTER JOIN last_items l ON f.record_id = l.record_id AND f.pos = l.pos
+)
+SELECT c.record_id, c.n_versions::BIGINT AS n_versions,
+       (count(m.record_id) FILTER (WHERE m.first_item IS NULL))::BIGINT AS added,
+       (count(m.record_id) FILTER (WHERE m.last_item IS NULL))::BIGINT AS dropped,
+       (count(m.record_id) FILTER (WHERE m.first_item <> m.last_item))::BIGINT AS replaced,
+       (count(m.record_id) FILTER (WHERE m.first_item = m.last_item))::BIGINT AS kept
+FROM corrected c LEFT JOIN matched m ON c.record_id = m.record_id
+GROUP BY c.record_id, c.n_versions
+"""

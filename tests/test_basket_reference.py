@@ -27,6 +27,7 @@ CASES = [
     (basket.late_arrival_counts, basket_sql.LATE_ARRIVAL_COUNTS_SQL),
     (basket.late_items_by_collector, basket_sql.LATE_ITEMS_BY_COLLECTOR_SQL),
     (basket.duplicate_record_report, basket_sql.DUPLICATE_RECORD_REPORT_SQL),
+    (basket.record_corrections, basket_sql.RECORD_CORRECTIONS_SQL),
     (basket.dedup_basket_lines, basket_sql.DEDUP_BASKET_LINES_SQL),
     (basket.basket_upsert, basket_sql.BASKET_UPSERT_SQL),
     (basket.bad_item_quarantine, basket_sql.BAD_ITEM_QUARANTINE_SQL),
