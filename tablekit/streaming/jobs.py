@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from tablekit.functions.packed import count_present, items_of, sum_present, valid_amounts
-from tablekit.operators.packed import classified_items, valid_items
+from tablekit.operators.packed import classified_items, source_file_quality, valid_items
 from tablekit.plans.merge import merge_latest
 from tablekit.streaming.sinks import append_batch, merge_batch
 
@@ -146,3 +146,11 @@ def hourly_amounts(stream: DataFrame, table: str, checkpoint: str, watermark: st
     ).select(F.col("window.start").alias("window_start"), "n_rows", "n_items", "total")
     return _start(hourly, checkpoint, lambda batch, i: merge_batch(batch, i, table, "window_start"),
                   output_mode="update", **trigger)
+
+
+def file_quality(stream: DataFrame, table: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Per landing file, rows, items and items per validation outcome, kept current in
+    ``table`` as rows arrive (one state row per landing file)."""
+    report = source_file_quality(stream)
+    return _start(report, checkpoint, lambda batch, i: merge_batch(batch, i, table, "source_file"),
+                  output_mode="update", **trigger)

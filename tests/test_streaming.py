@@ -102,3 +102,9 @@ def test_replayed_batches_change_nothing(spark):
     merge_batch(df, 0, merged, "k")
     got = {r["k"]: r["v"] for r in read_appended(table_scan(spark, merged)).collect()}
     assert got == {"a": 10, "b": 20}
+
+
+def test_file_quality_equals_the_batch_report(spark, tables):
+    table = fresh_table_name("s_quality")
+    lines = staged_run(spark, tables, lambda s, c: jobs.file_quality(s, table, c))
+    assert_same_rows(read_appended(table_scan(spark, table)).collect(), packed.source_file_quality(lines).collect())
