@@ -174,3 +174,25 @@ def test_sketches_within_their_bounds(spark, sf001):
     top = sketches.approx_top_products(lines, 10).orderBy("rank").collect()
     counts = packed.count_by_key(lines).orderBy(F.desc("n_items"), "product").limit(10).collect()
     assert [r["product"] for r in top] == [r["product"] for r in counts]
+
+
+def test_amount_quantiles_within_their_bounds(spark, odd):
+    from tablekit.plans import basket
+
+    lines = basket.basket_lines(spark, odd)
+    got = {r["product"]: (r["p50"], r["p95"]) for r in sketches.approx_amount_quantiles(lines).collect()}
+    finite = packed.valid_items(lines, []).where(~F.isnan("amount") & (F.abs("amount") != float("inf")))
+    amounts: dict[str, list[float]] = {}
+    for r in finite.select("product", "amount").collect():
+        amounts.setdefault(r["product"], []).append(r["amount"])
+    assert set(got) == set(amounts)
+
+    def exact(values: list[float], q: float) -> float:
+        q = min(1.0, max(0.0, q))
+        return values[max(0, math.ceil(q * len(values)) - 1)]
+
+    for product, values in amounts.items():
+        values.sort()
+        for q, estimate in zip((0.5, 0.95), got[product]):
+            assert estimate in values
+            assert exact(values, q - 0.01) <= estimate <= exact(values, q + 0.01), (product, q)
