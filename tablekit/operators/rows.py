@@ -105,7 +105,7 @@ def with_global_position(df: DataFrame, order_by: list[Column], name: str = "pos
     # Counting a value built from every column keeps the optimizer from narrowing this
     # branch, so it stays the same plan as the rows' branch and reuses its range
     # shuffle; counting needs no sort.
-    every_column = F.xxhash64(*[F.col(quote(c)) for c in df.columns])
+    every_column = F.struct(*[F.col(quote(c)) for c in df.columns])
     offsets = (
         ranged.withColumn(_PART, F.spark_partition_id())
         .groupBy(_PART)

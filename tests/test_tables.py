@@ -130,3 +130,11 @@ def test_command_line_entry(spark, sf001):
     assert run(["profile_table", source, out, "app"], spark) == 0
     assert [r[0] for r in table_scan(spark, out).collect()] == ["count", "mean", "stddev", "min", "max"]
     assert run(["smoke_write", "TRUE", fresh_table_name("t_cli_smoke"), "app"], spark) == 0
+
+
+def test_global_position_accepts_any_column_type(spark):
+    df = spark.range(500).select(
+        (F.col("id") * 7919 % 500).alias("k"), F.create_map(F.lit("a"), F.col("id")).alias("m")
+    ).repartition(5)
+    got = rows.with_global_position(df, [F.col("k")]).orderBy("position").collect()
+    assert [r["position"] for r in got] == list(range(1, 501)) and [r["k"] for r in got] == list(range(500))
