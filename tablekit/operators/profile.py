@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DateType,
+    MapType,
     NumericType,
     StringType,
     StructField,
@@ -215,13 +216,19 @@ def approx_column_distinct(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     grouped sketch stays small, and partial sketches are merged after the shuffle.
     """
     names = list(df.columns)
+
+    def hashable(field: StructField) -> Column:
+        c = F.col(quote(field.name))
+        # Maps have no hash; their entries, sorted, identify them.
+        return F.array_sort(F.map_entries(c)) if isinstance(field.dataType, MapType) else c
+
     pairs = F.array(
         *[
             F.struct(
-                F.lit(n).alias("column_name"),
-                F.when(F.col(quote(n)).isNotNull(), F.xxhash64(F.col(quote(n)))).alias("__hash"),
+                F.lit(f.name).alias("column_name"),
+                F.when(F.col(quote(f.name)).isNotNull(), F.xxhash64(hashable(f))).alias("__hash"),
             )
-            for n in names
+            for f in df.schema.fields
         ]
     )
     counts = df.select(F.inline(pairs)).groupBy("column_name").agg(

@@ -149,3 +149,12 @@ def test_deviation_with_non_finite_values_first(spark):
     assert as_dict(profile.describe_columns(df))["stddev"]["x"] == "NaN"
     finite = spark.createDataFrame([(None,), (1e12 + 1,), (1e12 + 3,)], "x double")
     assert float(as_dict(profile.describe_columns(finite))["stddev"]["x"]) == math.sqrt(2.0)
+
+
+def test_distinct_counts_for_maps_and_arrays(spark):
+    df = spark.createDataFrame(
+        [({"a": 1}, [1, 2]), ({"a": 1}, [1, 2]), ({"b": 2, "a": 1}, None), (None, [3])],
+        "m map<string,int>, xs array<int>",
+    )
+    got = {r[0]: r[1] for r in profile.approx_column_distinct(df).collect()}
+    assert got == {"m": 2, "xs": 2}
