@@ -79,7 +79,10 @@ def sample_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:
 
 
 def dedup_rows(df: DataFrame) -> DataFrame:
-    """Each distinct row once; NULLs equal NULLs. Duplicates collapse map-side first."""
+    """Each distinct row once; NULLs equal NULLs. Duplicates collapse map-side first, so
+    a row repeated very many times costs one partial row per task. Spark cannot compare
+    map columns; turn them into sorted entry arrays (``array_sort(map_entries(m))``)
+    first."""
     return df.dropDuplicates()
 
 
