@@ -32,3 +32,31 @@ def test_ties_and_null_lines(spark):
     ).withColumn("received_at", at).withColumn("event_time", F.lit(None).cast("timestamp"))
     got = {r["record_id"]: (r["line"], r["source_file"]) for r in latest_versions(rows).collect()}
     assert got == {1: ("z", "f3"), 2: ("x", "f1")}
+
+
+def test_record_corrections_by_position(spark):
+    from tablekit.operators.versions import record_corrections
+
+    at = [F.to_timestamp(F.lit(t)) for t in ("2026-01-01 00:00:00", "2026-01-02 00:00:00", "2026-01-03 00:00:00")]
+    # Versions of three records, made up for this test.
+    rows = spark.createDataFrame(
+        [(1, "a,t,1|b,t,2", 0), (1, "a,t,1|c,t,3|d,t,4", 1),
+         (2, "a,t,1", 0), (2, "a,t,1", 1),
+         (3, "a,t,1|b,t,2", 0), (3, None, 2)],
+        "record_id bigint, line string, version int",
+    ).select(
+        "record_id", "line",
+        F.when(F.col("version") == 0, at[0]).when(F.col("version") == 1, at[1]).otherwise(at[2]).alias("received_at"),
+        F.lit("f").alias("source_file"), F.lit(7).cast("long").alias("account_id"),
+        F.lit(None).cast("timestamp").alias("event_time"),
+    )
+    got = {r["record_id"]: tuple(r)[1:] for r in record_corrections(rows).collect()}
+    assert got == {1: (2, 1, 0, 1, 1), 3: (2, 0, 2, 0, 0)}
+
+
+def test_collector_of_landing_paths(spark):
+    from tablekit.operators.packed import collector_of
+
+    paths = ["landing/2026-01-01/c0003-00.txt", "landing/resend/c000-00200.txt", "plain.txt", None]
+    df = spark.createDataFrame([(p,) for p in paths], "source_file string")
+    assert [r[0] for r in df.select(collector_of(F.col("source_file"))).collect()] == ["c0003", "c000", "", None]
