@@ -349,3 +349,27 @@ def hot_product_share(records: DataFrame) -> DataFrame:
         F.col("n").alias("top_items"),
         (F.col("n") / F.col("n_items")).alias("top_share"),
     )
+
+
+# Shapes of an item's time text: the standard form, the same with a 'T' separator.
+STANDARD_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+T_SEPARATED_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+
+
+def item_time_formats(records: DataFrame) -> DataFrame:
+    """Per product, over items that have a time field: how many times are in the
+    standard ``yyyy-MM-dd HH:mm:ss`` form, how many use a ``T`` separator, and how many
+    are anything else (opaque tokens). Partial aggregation per product."""
+    items = _itemized(records, [])
+    ts = F.get(F.col("__fields"), 1)
+    shaped = items.where(ts.isNotNull()).select(
+        product_of(F.col("item")).alias("product"),
+        ts.rlike(STANDARD_TIME).alias("__standard"),
+        ts.rlike(T_SEPARATED_TIME).alias("__t"),
+    )
+    return shaped.groupBy("product").agg(
+        F.count(F.lit(1)).alias("n_items"),
+        F.count(F.when(F.col("__standard"), 1)).alias("n_standard"),
+        F.count(F.when(F.col("__t"), 1)).alias("n_t_separated"),
+        F.count(F.when(~F.col("__standard") & ~F.col("__t"), 1)).alias("n_other"),
+    )

@@ -93,6 +93,11 @@ def product_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packed.product_daily_totals(basket_lines(spark, tables_dir))
 
 
+def item_time_formats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product: items whose time text is standard, 'T'-separated, or other."""
+    return packed.item_time_formats(basket_lines(spark, tables_dir))
+
+
 def hot_product_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per basket day: items, the most frequent product and its share of the items."""
     return packed.hot_product_share(basket_lines(spark, tables_dir))

@@ -245,3 +245,17 @@ SELECT c.record_id, c.n_versions::BIGINT AS n_versions,
 FROM corrected c LEFT JOIN matched m ON c.record_id = m.record_id
 GROUP BY c.record_id, c.n_versions
 """
+
+ITEM_TIME_FORMATS_SQL = BASKET_ITEMS_CTE + """
+, shaped AS (
+    SELECT product,
+           regexp_full_match(ts, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') AS standard,
+           regexp_full_match(ts, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}') AS t_separated
+    FROM checked WHERE ts IS NOT NULL
+)
+SELECT product, count(*)::BIGINT AS n_items,
+       (count(*) FILTER (WHERE standard))::BIGINT AS n_standard,
+       (count(*) FILTER (WHERE t_separated))::BIGINT AS n_t_separated,
+       (count(*) FILTER (WHERE NOT standard AND NOT t_separated))::BIGINT AS n_other
+FROM shaped GROUP BY product
+"""

@@ -23,6 +23,7 @@ CASES = [
     (basket.source_file_quality, basket_sql.SOURCE_FILE_QUALITY_SQL),
     (basket.product_daily_totals, basket_sql.PRODUCT_DAILY_TOTALS_SQL),
     (basket.hot_product_share, basket_sql.HOT_PRODUCT_SHARE_SQL),
+    (basket.item_time_formats, basket_sql.ITEM_TIME_FORMATS_SQL),
     (basket.top_products_by_amount, basket_sql.TOP_PRODUCTS_BY_AMOUNT_SQL),
     (basket.late_arrival_counts, basket_sql.LATE_ARRIVAL_COUNTS_SQL),
     (basket.late_items_by_collector, basket_sql.LATE_ITEMS_BY_COLLECTOR_SQL),
