@@ -38,7 +38,9 @@ def _encoder(ranks: str) -> tiktoken.Encoding:
 
 def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = CAPACITY, end: int = 0, keep_ids: bool = True) -> DataFrame:
     """``docs`` (doc_id, text) to pieces of at most ``capacity`` tokens: doc_id, piece,
-    start, length, ids_crc32 and, with ``keep_ids``, ids (little-endian unsigned 32-bit).
+    start, length, ids_crc32 (over little-endian unsigned 32-bit ids) and, with
+    ``keep_ids``, ids: little-endian, of two bytes each, or four if the vocabulary has
+    more than 65,536 tokens.
 
     A document is its text's tokens, then ``end``. Only longer documents are cut, into
     full pieces after a first one that takes the remainder. NULL text counts as empty.
@@ -49,6 +51,7 @@ def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = CAPACITY, end
 
     def cut(batches):
         encoder = _encoder(vocabulary.value)
+        stored = "<u2" if encoder.n_vocab <= 1 << 16 else "<u4"
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
@@ -57,8 +60,9 @@ def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = CAPACITY, end
                 first = n % capacity or capacity
                 starts = [0, *range(first, n, capacity)]
                 for piece, (start, stop) in enumerate(zip(starts, [*starts[1:], n])):
-                    own = ids[start:stop].tobytes()
-                    rows.append((doc_id, piece, start, stop - start, zlib.crc32(own), *([own] if keep_ids else [])))
+                    own = ids[start:stop]
+                    kept = [own.astype(stored).tobytes()] if keep_ids else []
+                    rows.append((doc_id, piece, start, stop - start, zlib.crc32(own.tobytes()), *kept))
             yield pd.DataFrame(rows, columns=names)
 
     schema = T.StructType(
@@ -168,7 +172,7 @@ def place_pieces(lengths: np.ndarray, capacity: int = CAPACITY) -> tuple[np.ndar
     return sequence, offset
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group: int = 100_000) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group: int = 20_000) -> DataFrame:
     """``pieces`` (with ``length``) plus ``sequence_id`` and ``offset``, its place there.
 
     Pieces are dealt by hash into groups of about ``group``, each packed by itself: a
