@@ -1,8 +1,8 @@
 """Table profiles: count, mean, standard deviation, minimum and maximum of every column.
 
-One aggregate computes all statistics of all columns in a single scan, with partial
-aggregation in every task and one small row merged at the end. The five result rows are
-then produced from that single row, so a profile costs one pass whatever the width.
+All statistics are aggregates with partial aggregation in every task, so one small row of
+each is merged at the end. Deviations are taken around the mean in a second pass over the
+numeric columns, which keeps them exact for large values with a small spread.
 
 Rules per column type:
 
@@ -55,14 +55,12 @@ def _positional(df: DataFrame, columns: Sequence[str] | None, label_col: str) ->
     return df.select([F.col(quote(n)).alias(f"c{i}") for i, n in enumerate(names)]), names
 
 
-SHIFT_SAMPLE_ROWS = 1000
-# Columns per generated aggregate; five statistics each.
+# Columns per generated aggregate; at most four statistics each.
 COLUMN_BATCH = 20
 
 
-def _column_stats(field: StructField, value: Column | None, shifted: Column | None
-                  ) -> tuple[dict[str, Column], dict[str, Column]]:
-    """Per-column statistics split into (fixed-width aggregates, text min/max).
+def _column_stats(field: StructField, value: Column | None) -> tuple[dict[str, Column], dict[str, Column]]:
+    """Per-column statistics but the deviation, as (fixed-width aggregates, text min/max).
 
     Fixed-width aggregates fit a compiled hash aggregate; text minimum and maximum need
     a buffer of variable size, which only the slower sort-based aggregate offers, so
@@ -71,12 +69,11 @@ def _column_stats(field: StructField, value: Column | None, shifted: Column | No
     c = F.col(field.name)
     dt = field.dataType
     none = F.lit(None).cast("string")
-    fixed = {"count": F.count(c).cast("string")}
+    fixed = {"count": F.count(c)}
     text = {}
-    fixed["mean"] = F.avg(value).cast("string") if value is not None else none
-    fixed["stddev"] = F.stddev_samp(shifted).cast("string") if shifted is not None else none
+    fixed["mean"] = F.avg(value) if value is not None else none
     if isinstance(dt, (NumericType, *_ORDERED)):
-        fixed["min"], fixed["max"] = F.min(c).cast("string"), F.max(c).cast("string")
+        fixed["min"], fixed["max"] = F.min(c), F.max(c)
     elif isinstance(dt, StringType):
         text["min"], text["max"] = F.min(c), F.max(c)
     else:
@@ -84,37 +81,27 @@ def _column_stats(field: StructField, value: Column | None, shifted: Column | No
     return fixed, text
 
 
-def _sample_shifts(prepared: DataFrame, values: dict[int, str]) -> dict[int, object]:
-    """One value per numeric column from the first rows of the table.
-
-    The deviation is computed on values minus this shift: it does not change the
-    result, but for large values with a small spread (ids, epoch times) the differences
-    are small and exact, so no precision is lost to the magnitude. The sample is a
-    take of at most :data:`SHIFT_SAMPLE_ROWS` rows, which scans only the first splits
-    it needs, not every split of the table.
-    """
-    if not values:
-        return {}
-    sample = prepared.select(*[F.col(v) for v in values.values()]).limit(SHIFT_SAMPLE_ROWS).collect()
-    def usable(value) -> bool:
-        return value is not None and (not isinstance(value, float) or math.isfinite(value))
-
-    shifts = {}
-    for position, i in enumerate(values):
-        shifts[i] = next((row[position] for row in sample if usable(row[position])), None)
-    return shifts
+def _collect_cells(aggregates: list[DataFrame]) -> dict[str, str | None]:
+    """The cells of one-row results by column name, as text, fetched in one job as narrow
+    (name, value) pairs."""
+    pairs = None
+    for one_row in aggregates:
+        narrow = one_row.select(
+            F.inline(F.array(*[F.struct(F.lit(c).alias("k"), F.col(c).cast("string").alias("v"))
+                               for c in one_row.columns]))
+        )
+        pairs = narrow if pairs is None else pairs.unionAll(narrow)
+    return {row["k"]: row["v"] for row in pairs.collect()} if aggregates else {}
 
 
 def _cells(positional: DataFrame, batch: int | None = None) -> dict[str, str | None]:
     """Every profile cell, keyed ``<stat>_<i>``, plus the row count under ``__rows``.
 
-    Text that reads as a number is converted once per value in a projection. The
-    fixed-width statistics and the text minimum/maximum run as separate aggregates,
-    and wide tables are aggregated in batches of ``batch`` columns so each generated
-    aggregate stays small; on columnar storage each batch reads only its own columns,
-    so batching adds no I/O. Each aggregate's single row is turned into narrow
-    (name, value) pairs and all pairs are fetched in one job: ``5 x columns + 1``
-    cells, whatever the table's size.
+    Text that reads as a number is converted once per value in a projection. Wide tables
+    are aggregated in batches of ``batch`` columns so each generated aggregate stays
+    small; on columnar storage each batch reads only its own columns. The first job
+    finds all but the deviations; the second takes those of the numeric columns, as
+    doubles minus the column's mean.
     """
     batch = batch or COLUMN_BATCH
     fields = positional.schema.fields
@@ -128,30 +115,24 @@ def _cells(positional: DataFrame, batch: int | None = None) -> dict[str, str | N
         *[F.col(f.name) for f in fields],
         *[number_or_null(F.col(fields[i].name)).alias(v) for i, v in values.items() if v != fields[i].name],
     )
-    shifts = _sample_shifts(prepared, values)
-    aggregates = [prepared.agg(F.count(F.lit(1)).cast("string").alias(ROWS))]
+    aggregates = [prepared.agg(F.count(F.lit(1)).alias(ROWS))]
     for start in range(0, len(fields), batch):
         fixed_exprs, text_exprs = [], []
         for i in range(start, min(start + batch, len(fields))):
-            value = F.col(values[i]) if i in values else None
-            shifted = None
-            if value is not None:
-                shift = shifts.get(i)
-                shifted = (value - F.lit(shift)).cast("double") if shift is not None else value
-            fixed, text = _column_stats(fields[i], value, shifted)
+            fixed, text = _column_stats(fields[i], F.col(values[i]) if i in values else None)
             fixed_exprs += [expr.alias(f"{stat}_{i}") for stat, expr in fixed.items()]
             text_exprs += [expr.alias(f"{stat}_{i}") for stat, expr in text.items()]
         aggregates.append(prepared.agg(*fixed_exprs))
         if text_exprs:
             aggregates.append(positional.agg(*text_exprs))
-    pairs = None
-    for one_row in aggregates:
-        narrow = one_row.select(
-            F.inline(F.array(*[F.struct(F.lit(c).alias("k"), F.col(c).cast("string").alias("v"))
-                               for c in one_row.columns]))
-        )
-        pairs = narrow if pairs is None else pairs.unionAll(narrow)
-    return {row["k"]: row["v"] for row in pairs.collect()}
+    cells = _collect_cells(aggregates)
+    means = {i: float(cells[f"mean_{i}"]) for i in values if cells[f"mean_{i}"] is not None}
+    deviations = [
+        F.stddev_samp(F.col(values[i]).cast("double") - F.lit(mean if math.isfinite(mean) else 0.0)).alias(f"stddev_{i}")
+        for i, mean in means.items()
+    ]
+    second = [prepared.agg(*deviations[at : at + batch]) for at in range(0, len(deviations), batch)]
+    return dict.fromkeys((f"stddev_{i}" for i in range(len(fields)))) | cells | _collect_cells(second)
 
 
 def profile_with_row_count(df: DataFrame, columns: Sequence[str] | None = None,
@@ -160,7 +141,7 @@ def profile_with_row_count(df: DataFrame, columns: Sequence[str] | None = None,
 
     The statistics are a fixed number of cells per column, so bringing them to the
     driver costs the same whatever the table's size (Spark's own ``describe`` does the
-    same); the row count comes from the same pass.
+    same); the row count comes with them.
     """
     positional, names = _positional(df, columns, label_col)
     cells = _cells(positional)

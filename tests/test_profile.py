@@ -95,7 +95,7 @@ def test_other_types_and_awkward_names(spark):
     assert relabelled.columns[:2] == ["stat", "summary"]
 
 
-def test_row_count_and_profile_in_one_scan(spark, sf001):
+def test_row_count_comes_with_the_profile(spark, sf001):
     df = catalog.accounts(spark, sf001)
     n, rows, schema = profile.profile_with_row_count(df)
     assert n == df.count()
@@ -158,3 +158,12 @@ def test_distinct_counts_for_maps_and_arrays(spark):
     )
     got = {r[0]: r[1] for r in profile.approx_column_distinct(df).collect()}
     assert got == {"m": 2, "xs": 2}
+
+
+def test_wide_integers_and_late_first_values(spark):
+    df = spark.createDataFrame([(-9 * 10**18, -2 * 10**9), (9 * 10**18, 2 * 10**9)], "a bigint, b int")
+    got = as_dict(profile.describe_columns(df))["stddev"]
+    assert float(got["a"]) == pytest.approx(9e18 * math.sqrt(2)) and float(got["b"]) == pytest.approx(2e9 * math.sqrt(2))
+    ids = spark.range(0, 5000, numPartitions=1).select(F.when(F.col("id") >= 2000, F.col("id") + 10**10).alias("x"))
+    exact = math.sqrt(sum((i - 1499.5) ** 2 for i in range(3000)) / 2999)
+    assert float(as_dict(profile.describe_columns(ids))["stddev"]["x"]) == pytest.approx(exact, rel=1e-12)
