@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,19 +17,13 @@ def quarantine_csv(spark: SparkSession, path: str, schema: StructType, clean_tab
     (``id_column``, by default the first column) and the names of the non-fitting
     columns in schema order. Each data line lands in exactly one of the two.
 
-    Rows are classified once and kept (memory, spilling to disk) for the two writes; a
-    lost block is recomputed from the file.
+    The file is read once for each of the two writes, so nothing is kept in between.
     """
     cells = csv_cells(spark, path)
     id_cell = id_column or cells.columns[0]
     id_name = schema.fields[cells.columns.index(id_cell)].name
-    classified = classify_rows(cells, schema).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        good = F.size("bad_columns") == 0
-        overwrite_table(classified.where(good).select(*[f.name for f in schema.fields]), clean_table)
-        bad = classified.where(~good).select(
-            F.col("__cells").getField(id_cell).alias(id_name), "bad_columns"
-        )
-        overwrite_table(bad, quarantine_table)
-    finally:
-        classified.unpersist()
+    classified = classify_rows(cells, schema)
+    good = F.size("bad_columns") == 0
+    overwrite_table(classified.where(good).select(*[f.name for f in schema.fields]), clean_table)
+    bad = classified.where(~good).select(F.col("__cells").getField(id_cell).alias(id_name), "bad_columns")
+    overwrite_table(bad, quarantine_table)

@@ -45,8 +45,8 @@ CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "multiLine": "false",
-    "mode": "PERMISSIVE",
+    # No cell can hold this character, so only an empty field without quotes is NULL.
+    "nullValue": "\u0000",
 }
 
 _INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
@@ -56,22 +56,30 @@ _DATE_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _TIMESTAMP_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
+def _reader(spark: SparkSession, line_breaks: bool):
+    return spark.read.options(**CSV_OPTIONS, multiLine=str(line_breaks).lower(), mode="FAILFAST")
+
+
 def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None,
-             sampling_ratio: float = 1.0) -> DataFrame:
+             sampling_ratio: float = 1.0, line_breaks: bool = False) -> DataFrame:
     """Read a header CSV; names from the header, types inferred from the values unless
     ``schema`` is given. Inference reads the data once more (a ``sampling_ratio`` below
     1 reads a sample instead).
 
+    ``line_breaks`` allows line breaks inside quoted cells; each file is then read by one
+    task. Without it such a cell breaks its row, and a row with another number of cells
+    than the header is an error.
+
     A file with a single column writes a NULL cell as an empty line, which the CSV
     reader skips; such files are read line by line instead so those rows are kept.
     """
-    reader = spark.read.options(**CSV_OPTIONS)
+    reader = _reader(spark, line_breaks)
     if schema is not None:
         reader = reader.schema(schema)
     else:
         reader = reader.option("inferSchema", "true").option("samplingRatio", str(sampling_ratio))
     df = reader.csv(path)
-    if len(df.schema.fields) == 1:
+    if len(df.schema.fields) == 1 and not line_breaks:
         return _single_column_csv(spark, path, df.schema)
     return df
 
@@ -90,15 +98,16 @@ def _single_column_csv(spark: SparkSession, path: str, schema: StructType) -> Da
     )
     headers = lines.where(F.col("__block") == 0).groupBy("__file").agg(F.min("__row").alias("__row"))
     data = lines.join(F.broadcast(headers.select("__row")), "__row", "left_anti")
-    options = {k: v for k, v in CSV_OPTIONS.items() if k not in ("header", "multiLine")}
+    options = {k: v for k, v in CSV_OPTIONS.items() if k != "header"}
     ddl = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
     parsed = F.from_csv(F.col("value"), ddl, options)
     return data.select(parsed.alias("__cells")).select("__cells.*")
 
 
-def csv_cells(spark: SparkSession, path: str) -> DataFrame:
-    """Read a header CSV with every cell as text (no inference pass)."""
-    return spark.read.options(**CSV_OPTIONS).csv(path)
+def csv_cells(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
+    """Read a header CSV with every cell as text (no inference pass); ``line_breaks`` as
+    in :func:`csv_scan`."""
+    return _reader(spark, line_breaks).csv(path)
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:

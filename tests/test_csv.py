@@ -102,7 +102,17 @@ def test_quarantine_splits_every_line_once(spark):
 def test_single_column_file_keeps_null_rows(spark):
     folder = write_file('vip\ntrue\n\nTRUE\n""\n\nyes\n')
     got = [r[0] for r in csvsrc.csv_scan(spark, folder).collect()]
-    assert sorted(got, key=str) == sorted(["true", None, "TRUE", None, None, "yes"], key=str)
+    assert sorted(got, key=str) == sorted(["true", None, "TRUE", "", None, "yes"], key=str)
+
+
+def test_cells_keep_their_text(spark):
+    cells = [(1, "a\nb", ""), (2, None, 'say "x", y'), (3, " z ", None)]
+    folder = f"{write_file('x')}/exact"
+    csvsrc.write_csv(spark.createDataFrame(cells, "id int, a string, b string"), folder)
+    got = csvsrc.csv_scan(spark, folder, line_breaks=True)
+    assert sorted(tuple(r) for r in got.collect()) == cells
+    with pytest.raises(Exception, match="(?i)malformed"):
+        csvsrc.csv_cells(spark, folder).collect()
 
 
 def test_load_job_validates_arguments_and_replaces(spark):
