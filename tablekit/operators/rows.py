@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablekit.session import checkpoint_root
 from tablekit.sources.tables import quote
 
 _COPY = "__copy"
@@ -27,11 +28,11 @@ def replicate(df: DataFrame, times: int, spread: int | None = None) -> DataFrame
     error; note that ``sequence(1, 0)`` would silently give two copies, so it is checked.
 
     Emitting copies in place keeps the input's partitioning, so a small input read by
-    a few tasks would have those few tasks write every copy. The copy numbers are
-    therefore cut into ``spread`` ranges first, and the (row, range) pairs are dealt out
-    evenly over ``spread`` tasks, each emitting its ranges: only ``rows x spread`` small
-    pairs move, never the copies. By default ``spread`` is the number of task slots per input partition
-    (1, no shuffle at all, when the input is already as wide as the cluster).
+    a few tasks would have those few tasks write every copy. Where the input has fewer
+    partitions than the cluster has task slots, the copy numbers are therefore cut into
+    ``spread`` ranges first, and the (row, range) pairs are dealt out evenly over
+    ``spread`` times the input's partitions: only ``rows x spread`` small pairs move,
+    never the copies. ``spread`` 1 means no shuffle.
     """
     if isinstance(times, bool) or not isinstance(times, int):
         raise TypeError(f"times must be an int, got {times!r}")
@@ -39,25 +40,38 @@ def replicate(df: DataFrame, times: int, spread: int | None = None) -> DataFrame
         raise ValueError(f"times must be at least 1, got {times}")
     if times == 1:
         return df
+    width = planned_partitions(df)
     if spread is None:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        spread = max(1, min(times, slots // max(1, df.rdd.getNumPartitions())))
+        spread = min(times, -(-df.sparkSession.sparkContext.defaultParallelism // max(1, width)))
     cols = [F.col(quote(c)) for c in df.columns]
-    if spread == 1:
+    if spread <= 1:
         return df.select(*cols, F.explode(F.sequence(F.lit(1), F.lit(times))).alias(_COPY)).select(*cols)
     per_range = -(-times // spread)
-    # Round-robin spreads the (row, range) pairs evenly over ``spread`` tasks; Spark
-    # sorts before a round-robin shuffle, so a retried task gets the same pairs.
-    ranges = df.select(*cols, F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias(_RANGE)).repartition(spread)
+    # Round-robin spreads the (row, range) pairs evenly; Spark sorts before a round-robin
+    # shuffle, so a retried task gets the same pairs.
+    ranges = df.select(*cols, F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias(_RANGE))
     first = F.col(_RANGE) * per_range + 1
     last = F.least(first + per_range - 1, F.lit(times))
     return (
-        ranges.where(first <= F.lit(times))
+        ranges.repartition(max(1, width) * spread)
+        .where(first <= F.lit(times))
         .select(*cols, F.explode(F.sequence(first, last)).alias(_COPY))
         .select(*cols)
     )
 
 
+def planned_partitions(df: DataFrame) -> int:
+    """The number of partitions that ``df`` is planned with. Adaptive execution would run
+    earlier shuffles to tell, so it is off while planning."""
+    adaptive, conf = "spark.sql.adaptive.enabled", df.sparkSession.conf
+    before = conf.get(adaptive)
+    conf.set(adaptive, "false")
+    try:
+        return df.select("*").rdd.getNumPartitions()
+    finally:
+        conf.set(adaptive, before)
+
+
 def limit_rows(df: DataFrame, n: int, order_by: list[str | Column] | None = None) -> DataFrame:
     """The first ``n`` rows; in ``order_by`` order when given (a top-n: each task keeps
     only its own first ``n`` rows before they are merged)."""
@@ -90,29 +104,24 @@ def with_global_position(df: DataFrame, order_by: list[Column], name: str = "pos
     """Add ``name``, the 1-based position of each row in the global ``order_by`` order.
 
     A window over the whole table would pull every row into one task. Instead the rows
-    are range-partitioned and sorted inside each partition, and each row's position is
-    its partition's offset plus its index inside the partition. The offsets come from
-    per-partition row counts: one row per partition, a size bounded by the partition
-    count, broadcast back. Both uses read the same range shuffle; the numbering is
-    deterministic even if a partition is recomputed, because range bounds are fixed
-    once, the order inside a partition is total, and rows tied on every sort key are
-    interchangeable (equal in all ordered columns).
+    are range-partitioned and sorted inside each range, and each row's position is its
+    range's offset plus its index inside the range. The ranges are written once to the
+    shared checkpoint folder with each row's range and index as columns, so rows and
+    counts always agree, however either is planned or run again. The offsets are one row
+    per range and are broadcast back.
     """
-    ranged = df.repartitionByRange(*order_by)
+    checkpoint_root(df.sparkSession)
     tagged = (
-        ranged.sortWithinPartitions(*order_by)
+        df.repartitionByRange(*order_by)
+        .sortWithinPartitions(*order_by)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_MONO, F.monotonically_increasing_id())
+        .checkpoint()
     )
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    # Counting a value built from every column keeps the optimizer from narrowing this
-    # branch, so it stays the same plan as the rows' branch and reuses its range
-    # shuffle; counting needs no sort.
-    every_column = F.struct(*[F.col(quote(c)) for c in df.columns])
     offsets = (
-        ranged.withColumn(_PART, F.spark_partition_id())
-        .groupBy(_PART)
-        .agg(F.count(every_column).alias(_COUNT))
+        tagged.groupBy(_PART)
+        .agg(F.count("*").alias(_COUNT))
         .select(_PART, F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).alias(_OFFSET))
     )
     index_in_part = F.col(_MONO) - F.shiftleft(F.col(_PART).cast("long"), 33)

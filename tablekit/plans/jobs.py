@@ -26,12 +26,13 @@ from tablekit.sources.csv import csv_scan
 from tablekit.sources.sinks import (
     ALL_COLUMNS,
     check_partition_count,
+    check_partition_values,
     overwrite_table,
     parse_partition_spec,
     write_partitioned,
     write_partitioned_all,
 )
-from tablekit.sources.tables import read_named, table_scan
+from tablekit.sources.tables import read_named, same_table, table_scan
 
 
 class JobArgumentError(ValueError):
@@ -57,19 +58,22 @@ def load_csv_to_table(spark: SparkSession, input_path: str, table: str, times: i
     df = csv_scan(spark, input_path, schema)
     if spec == ALL_COLUMNS:
         check_partition_count(df, max_partitions)
+        check_partition_values(df, df.columns)
         write_partitioned_all(replicate(df, times), table, max_partitions, checked=True)
         return
     copies = replicate(df, times)
     if spec:
-        write_partitioned(copies, table, spec)
+        check_partition_values(df, spec)
+        write_partitioned(copies, table, spec, checked=True)
     else:
         overwrite_table(copies, table)
 
 
 def profile_table(spark: SparkSession, input_table: str, output_table: str) -> int:
     """Profile every column of ``input_table`` into ``output_table`` (replacing it) and
-    return the input's row count. One scan computes both."""
-    if input_table == output_table:
+    return the input's row count. Another spelling of the input's name is refused as the
+    output too."""
+    if same_table(spark, input_table, output_table):
         raise JobArgumentError("the output table must differ from the input table")
     df = table_scan(spark, input_table)
     n_rows, rows, schema = profile_with_row_count(df)

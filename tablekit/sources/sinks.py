@@ -13,6 +13,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tablekit.sources.tables import quote
 
@@ -74,11 +75,22 @@ def overwrite_table(df: DataFrame, table: str) -> None:
     df.write.mode("overwrite").saveAsTable(table)
 
 
-def write_partitioned(df: DataFrame, table: str, columns: list[str] | str) -> None:
+def check_partition_values(df: DataFrame, names: list[str]) -> None:
+    """Refuse (ValueError) partition columns that hold the empty string: a partition's
+    folder name cannot tell it from NULL."""
+    texts = [n for n in names if n in df.columns and isinstance(df.schema[n].dataType, StringType)]
+    if texts:
+        found = df.agg(*[F.bool_or(F.col(quote(n)) == "").alias(f"c{i}") for i, n in enumerate(texts)]).first()
+        if empty := [n for n, held in zip(texts, found) if held]:
+            raise ValueError(f"partition column(s) {empty} hold the empty string, which would read back as NULL")
+
+
+def write_partitioned(df: DataFrame, table: str, columns: list[str] | str, checked: bool = False) -> None:
     """Replace ``table`` with ``df`` partitioned by ``columns`` (a list, or a spec string).
 
     Partition columns move to the end of the schema in the given order. A name that is
-    not a column of ``df`` fails before anything is written.
+    not a column of ``df`` fails before anything is written, and so does an empty string
+    among the partition values (``checked=True`` when the caller has looked already).
     """
     names = parse_partition_spec(columns) if isinstance(columns, str) else list(columns)
     if names == ALL_COLUMNS:
@@ -91,6 +103,8 @@ def write_partitioned(df: DataFrame, table: str, columns: list[str] | str) -> No
         raise ValueError(f"unknown partition column(s) {unknown}; columns are {df.columns}")
     if len(set(names)) != len(names):
         raise ValueError(f"partition column repeated in {names}")
+    if not checked:
+        check_partition_values(df, names)
     (
         df.hint("rebalance", *[F.col(quote(n)) for n in names])
         .write.mode("overwrite")
@@ -129,4 +143,4 @@ def write_partitioned_all(df: DataFrame, table: str, max_partitions: int = 1000,
     if not checked:
         check_partition_count(df, max_partitions)
     with_row = df.select(F.lit(1).cast("int").alias(ROW_COLUMN), *[F.col(quote(n)) for n in names])
-    write_partitioned(with_row, table, names)
+    write_partitioned(with_row, table, names, checked)

@@ -49,3 +49,16 @@ def read_named(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def table_scan(spark: SparkSession, name: str) -> DataFrame:
     """Read a catalog table by name (``db.name`` or ``name``)."""
     return session_timestamps(spark.read.table(name))
+
+
+def same_table(spark: SparkSession, a: str, b: str) -> bool:
+    """Whether two names mean one existing table, as the session resolves them."""
+    if a == b:
+        return True
+    if not (spark.catalog.tableExists(a) and spark.catalog.tableExists(b)):
+        return False
+    found = [spark.catalog.getTable(name) for name in (a, b)]
+    full = [".".join([t.catalog or "", *(t.namespace or []), t.name]) for t in found]
+    if spark.conf.get("spark.sql.caseSensitive") != "true":
+        full = [name.lower() for name in full]
+    return full[0] == full[1]

@@ -83,17 +83,28 @@ def test_partition_by_every_column(spark, sf001):
     back = table_scan(spark, table)
     assert back.columns == ["_row", "region_code", "status"]
     assert_same_rows(back.collect(), duck(sf001, "SELECT 1, region_code, status FROM accounts"))
+    refused = fresh_table_name("t_all_refused")
     with pytest.raises(ValueError, match="max_partitions"):
-        sinks.write_partitioned_all(got, fresh_table_name("t_all_refused"), max_partitions=5)
-    assert not spark.catalog.tableExists("t_all_refused")
+        sinks.write_partitioned_all(got, refused, max_partitions=5)
+    assert not spark.catalog.tableExists(refused)
 
 
 def test_empty_and_null_partition_values(spark):
     df = spark.createDataFrame([(1, ""), (2, None), (3, "a/b"), (4, " x ")], "id int, p string")
     table = fresh_table_name("t_values")
-    sinks.write_partitioned(df, table, ["p"])
+    with pytest.raises(ValueError, match="'p'.*empty string"):
+        sinks.write_partitioned(df, table, ["p"])
+    assert not spark.catalog.tableExists(table)
+    sinks.write_partitioned(df.where("id > 1"), table, ["p"])
     back = {r["id"]: r["p"] for r in table_scan(spark, table).collect()}
-    assert back == {1: None, 2: None, 3: "a/b", 4: " x "}
+    assert back == {2: None, 3: "a/b", 4: " x "}
+
+
+@pytest.mark.parametrize("partitions", [1, 2, 3, 6])
+def test_replication_is_at_least_as_wide_as_its_input(spark, partitions):
+    out = rows.replicate(spark.range(60).repartition(partitions), 100)
+    assert out.rdd.getNumPartitions() >= max(partitions, spark.sparkContext.defaultParallelism)
+    assert out.count() == 6000 and out.distinct().count() == 60
 
 
 def test_profile_job(spark, sf001):
@@ -104,6 +115,10 @@ def test_profile_job(spark, sf001):
     assert n == catalog.accounts(spark, sf001).count() and table_scan(spark, out).count() == 5
     with pytest.raises(JobArgumentError):
         profile_table(spark, source, source)
+    for spelling in (f"default.{source}", source.upper()):
+        with pytest.raises(JobArgumentError):
+            profile_table(spark, source, spelling)
+    assert table_scan(spark, source).count() == n
     again = profile_table(spark, source, out)
     assert again == n and table_scan(spark, out).count() == 5
 
