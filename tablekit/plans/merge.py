@@ -4,12 +4,14 @@ Without a transactional table format there is no MERGE statement, so the target
 laid out in hash buckets of the key (a ``_bucket`` partition column). A merge reads only
 the buckets the incoming rows touch (partition pruning), picks the latest version per
 key over old and new rows, and overwrites just those buckets (dynamic partition
-overwrite: new files are written aside and swapped in at commit, so reading the same
-buckets in the same job is safe, and a failed task re-reads the old files). Untouched
+overwrite: new files are written aside and moved in at commit, so reading the same
+buckets in the same job is safe, and a failed task re-reads the old files; a driver lost
+during the commit itself can leave a bucket without its files, so keep the source until a
+merge has ended). Untouched
 buckets are never rewritten. The latest version per key is picked with map-side partial
 aggregation (a key delivered very many times is reduced inside every task before any
-shuffle); the surviving rows, one per key, are then shuffled by bucket so each bucket
-is written by one task as one file. Picking the latest version depends only on the set
+shuffle); the surviving rows, one per key, are then shuffled by bucket, small buckets whole
+and large ones split over tasks. Picking the latest version depends only on the set
 of rows, so replaying a batch, or merging batches in any order, leaves the same table.
 
 ``buckets`` sets the unit of rewrite: size it so one bucket is a comfortable file
@@ -25,6 +27,7 @@ from tablekit.operators.versions import BASKET_VERSION_ORDER, latest_versions
 from tablekit.sources.sinks import overwrite_partitions
 
 BUCKET = "_bucket"
+BUCKETS_PROPERTY = "tablekit.merge.buckets"
 
 
 def bucket_of(key: str, buckets: int):
@@ -32,20 +35,33 @@ def bucket_of(key: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def _latest_by_bucket(rows: DataFrame, key: str, order, buckets: int) -> DataFrame:
+def _latest_by_bucket(rows: DataFrame, key: str, order) -> DataFrame:
     """Latest version per key (pre-aggregated map-side), then one row per key
     clustered by bucket for the write."""
     latest = latest_versions(rows, key, [BUCKET, *order]).select(*rows.columns)
-    return latest.repartition(buckets, F.col(BUCKET))
+    return latest.hint("rebalance", F.col(BUCKET))
+
+
+def stored_buckets(spark: SparkSession, table: str, default: int) -> int:
+    """The bucket count that ``table`` was made with."""
+    found = spark.sql(f"SHOW TBLPROPERTIES {table}").where(F.col("key") == BUCKETS_PROPERTY).first()
+    return int(found["value"]) if found else default
 
 
 def merge_latest(spark: SparkSession, updates: DataFrame, table: str, key: str = "record_id",
                  order=BASKET_VERSION_ORDER, buckets: int = 64) -> None:
-    """Merge ``updates`` into ``table`` keeping the latest version per ``key``."""
+    """Merge ``updates`` into ``table`` keeping the latest version per ``key``.
+
+    ``buckets`` counts when the table is made; later merges use the count stored with it.
+    """
+    exists = spark.catalog.tableExists(table)
+    if exists:
+        buckets = stored_buckets(spark, table, buckets)
     incoming = updates.withColumn(BUCKET, bucket_of(key, buckets))
-    if not spark.catalog.tableExists(table):
-        merged = _latest_by_bucket(incoming, key, order, buckets)
+    if not exists:
+        merged = _latest_by_bucket(incoming, key, order)
         merged.write.mode("overwrite").partitionBy(BUCKET).saveAsTable(table)
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{buckets}')")
         return
     # The touched bucket numbers: at most ``buckets`` small ints.
     touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
@@ -53,4 +69,4 @@ def merge_latest(spark: SparkSession, updates: DataFrame, table: str, key: str =
         return
     current = spark.table(table).where(F.col(BUCKET).isin(touched))
     combined = current.unionByName(incoming.select(*current.columns))
-    overwrite_partitions(_latest_by_bucket(combined, key, order, buckets), table)
+    overwrite_partitions(_latest_by_bucket(combined, key, order), table)

@@ -14,7 +14,6 @@ every ``interval``.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,7 +22,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from tablekit.functions.packed import count_present, items_of, sum_present, valid_amounts
 from tablekit.operators.packed import classified_items, source_file_quality, valid_items
 from tablekit.plans.merge import merge_latest
-from tablekit.streaming.sinks import append_batch, merge_batch
+from tablekit.streaming.sinks import append_batch, append_new_rows, merge_batch
 
 BASKET_SCHEMA = StructType(
     [
@@ -72,17 +71,15 @@ def ingest(stream: DataFrame, table: str, checkpoint: str, **trigger) -> Streami
     return _start(stream, checkpoint, lambda batch, i: append_batch(batch, i, table), **trigger)
 
 
-def dedup_lines(stream: DataFrame, table: str, checkpoint: str, watermark: str = "1 day",
-                **trigger) -> StreamingQuery:
-    """Append each distinct delivered row once (all six columns equal, NULLs equal).
+def dedup_lines(stream: DataFrame, table: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Append each distinct delivered row once (all columns equal, NULLs equal), however
+    late it or its copies come.
 
-    Rows already seen are kept as state keyed by the whole row. Because the arrival
-    time is part of the row, state for arrivals older than ``watermark`` behind the
-    newest one can be dropped: a copy always carries its original's arrival time, so in
-    an arrival-ordered stream it comes well within that delay. This keeps state bounded.
+    A copy has its original's arrival time, so ``table`` is laid out by arrival day and a
+    micro-batch is compared with the stored rows of its own days only. That needs no
+    running state and no watermark.
     """
-    deduped = stream.withWatermark("received_at", watermark).dropDuplicates()
-    return _start(deduped, checkpoint, lambda batch, i: append_batch(batch, i, table), **trigger)
+    return _start(stream, checkpoint, lambda batch, i: append_new_rows(batch, i, table, "received_at"), **trigger)
 
 
 def split_items(stream: DataFrame, clean_table: str, quarantine_table: str, checkpoint: str,
@@ -91,14 +88,11 @@ def split_items(stream: DataFrame, clean_table: str, quarantine_table: str, chec
     ``quarantine_table``; each item occurrence lands exactly once in one of them."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        items = classified_items(batch, ["record_id", "source_file", "pos"]).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            clean = items.where(F.col("reason").isNull()).select("record_id", "pos", "product", "ts", "amount")
-            bad = items.where(F.col("reason").isNotNull()).select("record_id", "source_file", "pos", "item", "reason")
-            append_batch(clean, batch_id, clean_table)
-            append_batch(bad, batch_id, quarantine_table)
-        finally:
-            items.unpersist()
+        items = classified_items(batch, ["record_id", "source_file", "pos"])
+        clean = items.where(F.col("reason").isNull()).select("record_id", "pos", "product", "ts", "amount")
+        bad = items.where(F.col("reason").isNotNull()).select("record_id", "source_file", "pos", "item", "reason")
+        append_batch(clean, batch_id, clean_table)
+        append_batch(bad, batch_id, quarantine_table)
 
     return _start(stream, checkpoint, process, **trigger)
 

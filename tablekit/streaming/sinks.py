@@ -21,6 +21,7 @@ from tablekit.plans.merge import merge_latest
 from tablekit.sources.sinks import overwrite_partitions
 
 BATCH = "_batch"
+DAY = "_day"
 
 
 def append_batch(batch: DataFrame, batch_id: int, table: str) -> None:
@@ -34,6 +35,25 @@ def append_batch(batch: DataFrame, batch_id: int, table: str) -> None:
         rows.write.mode("overwrite").partitionBy(BATCH).saveAsTable(table)
 
 
+def append_new_rows(batch: DataFrame, batch_id: int, table: str, time: str) -> None:
+    """Append the distinct rows of ``batch`` that ``table`` lacks. Rows are stored by the
+    day of ``time``, and only the days that the batch holds are read. What an earlier try
+    of the same batch wrote is left out of the comparison and replaced."""
+    spark = batch.sparkSession
+    day = F.to_date(time)
+    new = batch.distinct()
+    if spark.catalog.tableExists(table):
+        days = [r[0] for r in batch.select(day).distinct().collect()]
+        same_days = F.col(DAY).isin([d for d in days if d]) | (F.col(DAY).isNull() & F.lit(None in days))
+        stored = spark.table(table).where(same_days & (F.col(BATCH) != batch_id))
+        new = batch.subtract(stored.select(*batch.columns))
+    rows = new.withColumns({DAY: day, BATCH: F.lit(batch_id).cast("long")})
+    if spark.catalog.tableExists(table):
+        overwrite_partitions(rows, table)
+    else:
+        rows.write.mode("overwrite").partitionBy(DAY, BATCH).saveAsTable(table)
+
+
 def merge_batch(batch: DataFrame, batch_id: int, table: str, key: str | Sequence[str], buckets: int = 8) -> None:
     """Merge ``batch`` into ``table`` by ``key``: per key, the row from the latest batch
     id wins (ties, which only a replay produces, hold equal rows). Aggregate tables
@@ -46,6 +66,5 @@ def merge_batch(batch: DataFrame, batch_id: int, table: str, key: str | Sequence
 
 
 def read_appended(table_df: DataFrame) -> DataFrame:
-    """A table written by :func:`append_batch` or :func:`merge_batch`, without its
-    bookkeeping columns."""
-    return table_df.drop(BATCH, "_bucket")
+    """A table written by this module, without its bookkeeping columns."""
+    return table_df.drop(BATCH, DAY, "_bucket")

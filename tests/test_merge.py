@@ -60,3 +60,12 @@ def test_collector_of_landing_paths(spark):
     paths = ["landing/2026-01-01/c0003-00.txt", "landing/resend/c000-00200.txt", "plain.txt", None]
     df = spark.createDataFrame([(p,) for p in paths], "source_file string")
     assert [r[0] for r in df.select(collector_of(F.col("source_file"))).collect()] == ["c0003", "c000", "", None]
+
+
+def test_the_bucket_count_is_the_tables_own(spark):
+    table = fresh_table_name("t_buckets")
+    rows = spark.range(50).select(F.col("id").alias("record_id"), F.lit(1).alias("v"))
+    merge_latest(spark, rows, table, order=["v"], buckets=4)
+    merge_latest(spark, rows.withColumn("v", F.lit(2)), table, order=["v"], buckets=8)
+    got = table_scan(spark, table)
+    assert got.count() == 50 and got.where("v = 2").count() == 50

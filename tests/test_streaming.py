@@ -14,7 +14,7 @@ from tablekit.plans import basket
 from tablekit.session import fresh_table_name
 from tablekit.sources.tables import table_scan
 from tablekit.streaming import jobs
-from tablekit.streaming.sinks import append_batch, merge_batch, read_appended
+from tablekit.streaming.sinks import append_batch, append_new_rows, merge_batch, read_appended
 from tests.conftest import assert_same_rows
 
 
@@ -51,6 +51,15 @@ def test_ingest_and_dedup(spark, tables):
     assert_same_rows(read_appended(table_scan(spark, deduped)).collect(), rows.dedup_rows(lines).collect())
 
 
+def test_dedup_keeps_new_rows_however_late(spark):
+    table = fresh_table_name("s_late")
+    batches = [[(1, "2026-01-09"), (2, "2026-01-09"), (2, "2026-01-09")], [(3, "2026-01-04"), (1, "2026-01-09")], [(3, "2026-01-04"), (4, None)]]
+    for number, batch in [*enumerate(batches), (2, batches[2])]:
+        df = spark.createDataFrame(batch, "id int, day string").select("id", F.to_timestamp("day").alias("received_at"))
+        append_new_rows(df, number, table, "received_at")
+    assert sorted(r["id"] for r in read_appended(table_scan(spark, table)).collect()) == [1, 2, 3, 4]
+
+
 def test_running_totals(spark, tables):
     totals, hourly = fresh_table_name("s_totals"), fresh_table_name("s_hourly")
     lines = staged_run(spark, tables, lambda s, c: jobs.key_totals(s, totals, c))
@@ -75,7 +84,10 @@ def test_watermark_drops_only_late_rows(spark, tables):
     staged_run(spark, tables, lambda s, c: jobs.hourly_amounts(s, bounded, c, watermark="6 hours"))
     a = read_appended(table_scan(spark, full)).agg(F.sum("n_rows")).first()[0]
     b = read_appended(table_scan(spark, bounded)).agg(F.sum("n_rows")).first()[0]
-    assert 0 < b <= a
+    # Rows that come within the watermark are all counted; about one in fifty is later.
+    hours = (F.unix_timestamp("received_at") - F.unix_timestamp("event_time")) / 3600
+    in_time = basket.basket_lines(spark, tables).where(hours <= 6).count()
+    assert in_time <= b <= a
 
 
 def test_quarantine_and_upsert(spark, tables):
