@@ -328,26 +328,21 @@ def hot_product_share(records: DataFrame) -> DataFrame:
     """Per basket day (date of ``event_time``; NULL a group): all items, the most frequent
     product (ties to the least product text) and its share of the day's items.
 
-    Items are counted per (day, product) with map-side partial aggregation first, so the
-    ranking inside a day sees one row per product, however hot a product is.
+    Items are counted per (day, product), then summed per day together with the best
+    (count, product) pair; both aggregate inside every task first.
     """
     counts = (
         explode_items(records.withColumn("day", F.to_date("event_time")), ["day"])
         .groupBy("day", product_of(F.col("item")).alias("product"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    by_day = Window.partitionBy("day")
-    ranked = counts.select(
-        "day", "product", "n",
-        F.sum("n").over(by_day).alias("n_items"),
-        F.row_number().over(by_day.orderBy(F.col("n").desc(), F.col("product").asc())).alias("__rank"),
-    )
-    return ranked.where(F.col("__rank") == 1).select(
+    top = F.min(F.struct((-F.col("n")).alias("minus_n"), "product"))
+    return counts.groupBy("day").agg(F.sum("n").cast("long").alias("n_items"), top.alias("top")).select(
         "day",
-        F.col("n_items").cast("long").alias("n_items"),
-        F.col("product").alias("top_product"),
-        F.col("n").alias("top_items"),
-        (F.col("n") / F.col("n_items")).alias("top_share"),
+        "n_items",
+        F.col("top.product").alias("top_product"),
+        (-F.col("top.minus_n")).alias("top_items"),
+        (-F.col("top.minus_n") / F.col("n_items")).alias("top_share"),
     )
 
 

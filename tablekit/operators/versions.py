@@ -2,17 +2,18 @@
 
 A record id may arrive several times: exact re-deliveries and corrections. The latest
 version is picked by one aggregate per id over an ordered struct, which runs as a
-partial aggregate in every task (a record delivered many times is reduced before the
-shuffle) instead of sorting every row of an id in a window.
+partial aggregate in every task, so a record delivered many times is reduced before the
+shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablekit.functions.packed import items_of
 from tablekit.sources.tables import quote
 
 # Which version of a record wins: latest arrival, then the greatest line (NULL lowest,
@@ -53,11 +54,6 @@ def duplicate_record_report(df: DataFrame, key: str = "record_id", content: str
     )
 
 
-def order_columns(columns: Sequence[str]) -> list[Column]:
-    """Column objects for ``columns`` with names quoted."""
-    return [F.col(quote(c)) for c in columns]
-
-
 def record_corrections(df: DataFrame, key: str = "record_id",
                        order: Sequence[str] = BASKET_VERSION_ORDER) -> DataFrame:
     """For each record delivered with two or more distinct lines (NULL counting as one
@@ -66,36 +62,23 @@ def record_corrections(df: DataFrame, key: str = "record_id",
     ``replaced`` (both, different text) and ``kept``, plus ``n_versions``, the number of
     distinct lines. First and latest follow the version order (arrival time first).
 
-    First and latest come from one aggregate per record (map-side partial); the items
-    of the two versions are then matched on (record, position), one row each.
+    Both versions come from one aggregate per record, so their items are compared inside
+    one row.
     """
-    from tablekit.functions.packed import items_of
-
-    fields = list(order)
-    version = F.struct(*[F.col(quote(c)).alias(c) for c in fields])
-    per_record = (
-        df.groupBy(key)
-        .agg(
-            F.min(version).alias("__first"),
-            F.max(version).alias("__last"),
-            F.count_distinct(F.col("line")).alias("__versions"),
-            F.max(F.when(F.col("line").isNull(), 1).otherwise(0)).alias("__null_line"),
-        )
-        .where(F.col("__versions") + F.col("__null_line") >= 2)
-    )
-    first = per_record.select(key, F.posexplode(items_of(F.col("__first.line"))).alias("pos", "first_item"))
-    last = per_record.select(key, F.posexplode(items_of(F.col("__last.line"))).alias("pos", "last_item"))
-    matched = first.join(last, [key, "pos"], "full_outer")
-    counts = matched.groupBy(key).agg(
-        F.count(F.when(F.col("first_item").isNull(), 1)).alias("added"),
-        F.count(F.when(F.col("last_item").isNull(), 1)).alias("dropped"),
-        F.count(F.when(F.col("first_item") != F.col("last_item"), 1)).alias("replaced"),
-        F.count(F.when(F.col("first_item") == F.col("last_item"), 1)).alias("kept"),
-    )
-    return per_record.select(key, (F.col("__versions") + F.col("__null_line")).alias("n_versions")).join(
-        counts, key, "left"
-    ).select(
-        key,
-        F.col("n_versions").cast("long").alias("n_versions"),
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("added", "dropped", "replaced", "kept")],
+    version = F.struct(*[F.col(quote(c)).alias(c) for c in order])
+    per_record = df.groupBy(key).agg(
+        F.min(version).alias("__first"),
+        F.max(version).alias("__last"),
+        (F.count_distinct("line") + F.max(F.col("line").isNull().cast("int"))).cast("long").alias("n_versions"),
     )
+    first, last = items_of(F.col("__first.line")), items_of(F.col("__last.line"))
+    both = F.least(F.size("__a"), F.size("__b"))
+    kept = F.size(F.filter(F.zip_with("__a", "__b", lambda a, b: F.coalesce(a == b, F.lit(False))), lambda same: same))
+    counts = {
+        "added": F.size("__b") - both,
+        "dropped": F.size("__a") - both,
+        "replaced": both - kept,
+        "kept": kept,
+    }
+    compared = per_record.where("n_versions >= 2").select(key, "n_versions", first.alias("__a"), last.alias("__b"))
+    return compared.select(key, "n_versions", *[n.cast("long").alias(name) for name, n in counts.items()])

@@ -8,7 +8,6 @@ Only the columns a job uses are read: Parquet column pruning keeps the scan narr
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -212,19 +211,13 @@ def split_items_by_validity(records: DataFrame, clean_table: str, quarantine_tab
     """Write every valid item to ``clean_table`` and every bad item, with its reason, to
     ``quarantine_table``; together they hold each item occurrence exactly once.
 
-    The items are classified once and kept (memory, spilling to disk) for the two
-    writes; a lost block is recomputed from the source.
+    The records are read once for each of the two writes, so nothing is kept in between.
     """
-    items = packed.classified_items(records, ["record_id", "source_file", "pos"]).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    try:
-        clean = items.where(F.col("reason").isNull()).select("record_id", "pos", "product", "ts", "amount")
-        bad = items.where(F.col("reason").isNotNull()).select("record_id", "source_file", "pos", "item", "reason")
-        overwrite_table(clean, clean_table)
-        overwrite_table(bad, quarantine_table)
-    finally:
-        items.unpersist()
+    items = packed.classified_items(records, ["record_id", "source_file", "pos"])
+    clean = items.where(F.col("reason").isNull()).select("record_id", "pos", "product", "ts", "amount")
+    bad = items.where(F.col("reason").isNotNull()).select("record_id", "source_file", "pos", "item", "reason")
+    overwrite_table(clean, clean_table)
+    overwrite_table(bad, quarantine_table)
 
 
 def bad_item_quarantine(spark: SparkSession, tables_dir: str, clean_table: str | None = None,

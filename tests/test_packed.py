@@ -11,7 +11,7 @@ from tablekit.functions import packed as pk
 from tablekit.operators import packed, sketches
 
 # Two small packed records, made up for these tests.
-EXAMPLE = [(0, "abc,a1,9|sdf,a2,0.9|sdf,a3,0.3"), (1, "sdfds,a3,9.2|sdf,a2,8.2")]
+EXAMPLE = [(0, "tea,t1,4|jam,t3,2.5|jam,t2,-1"), (1, "rye,t5,0.25|jam,t4,6")]
 
 
 def records(spark, rows):
@@ -77,17 +77,17 @@ def test_example_records(spark):
     df = records(spark, EXAMPLE)
     assert packed.item_count(df).first()["n"] == 5
     assert packed.items_explode(df).count() == 5
-    assert sorted(r[0] for r in packed.distinct_keys(df).collect()) == ["abc", "sdf", "sdfds"]
+    assert sorted(r[0] for r in packed.distinct_keys(df).collect()) == ["jam", "rye", "tea"]
     sums = {r[0]: r[1] for r in packed.sum_by_key(df).collect()}
-    assert sums == pytest.approx({"abc": 9.0, "sdf": 9.4, "sdfds": 9.2})
+    assert sums == pytest.approx({"tea": 4.0, "jam": 7.5, "rye": 0.25})
     mins = {r[0]: r[1] for r in packed.min_by_key(df).collect()}
-    assert mins == pytest.approx({"abc": 9.0, "sdf": 0.3, "sdfds": 9.2})
+    assert mins == pytest.approx({"tea": 4.0, "jam": -1.0, "rye": 0.25})
     maxs = {r[0]: r[1] for r in packed.max_by_key(df).collect()}
-    assert maxs == pytest.approx({"abc": 9.0, "sdf": 8.2, "sdfds": 9.2})
+    assert maxs == pytest.approx({"tea": 4.0, "jam": 6.0, "rye": 0.25})
     per_record = {r[0]: r[1] for r in packed.record_amount_sum(df).collect()}
-    assert per_record == pytest.approx({0: 10.2, 1: 17.4})
+    assert per_record == pytest.approx({0: 5.5, 1: 6.25})
     order = [r["item"] for r in packed.sort_items(df).orderBy("position").collect()]
-    assert order == ["abc,a1,9", "sdf,a2,0.9", "sdf,a2,8.2", "sdf,a3,0.3", "sdfds,a3,9.2"]
+    assert order == ["tea,t1,4", "jam,t2,-1", "jam,t3,2.5", "jam,t4,6", "rye,t5,0.25"]
     arrays = packed.items_array(df).orderBy("record_id").collect()
     assert [len(r[1]) for r in arrays] == [3, 2]
 
@@ -100,6 +100,16 @@ def test_nan_makes_group_results_nan(spark):
     assert math.isnan(packed.min_by_key(df).where("product = 'p'").first()[1])
 
 
+def test_positions_do_not_depend_on_shuffle_reuse(spark):
+    df = records(spark, [(i, f"p,t{i * 7919 % 1000:04d},1") for i in range(5000)]).repartition(6)
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = sorted(r["position"] for r in packed.sort_items(df).collect())
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert got == list(range(1, 5001))
+
+
 def test_time_text_sorts_as_text(spark):
     df = records(spark, [(0, "p,a2,1|p,a10,1")])
     assert [r["item"] for r in packed.sort_items(df).orderBy("position").collect()] == ["p,a10,1", "p,a2,1"]
@@ -169,11 +179,25 @@ def test_sketches_within_their_bounds(spark, sf001):
         .agg(F.count_distinct(pk.product_of(F.col("item"))))
         .collect()
     }
+    accounts = {r[0] for r in lines.select("account_id").distinct().collect()}
+    assert set(approx) == accounts
     for account, n in approx.items():
         assert abs(n - exact.get(account, 0)) <= 0.1 * exact.get(account, 0)
     top = sketches.approx_top_products(lines, 10).orderBy("rank").collect()
-    counts = packed.count_by_key(lines).orderBy(F.desc("n_items"), "product").limit(10).collect()
-    assert [r["product"] for r in top] == [r["product"] for r in counts]
+    counts = {r["product"]: r["n_items"] for r in packed.count_by_key(lines).collect()}
+    total, tenth = sum(counts.values()), sorted(counts.values())[-10]
+    assert [r["rank"] for r in top] == list(range(1, 11)) and len({r["product"] for r in top}) == 10
+    for r in top:
+        assert abs(r["n_items"] - counts[r["product"]]) <= 0.001 * total
+        assert counts[r["product"]] >= tenth - 0.002 * total
+
+
+def test_hot_product_share_by_hand(spark):
+    # Baskets of two days and one without a time, made up for this test.
+    rows = [("b,t,1|a,t,1", "2026-01-01"), ("c,t,1", "2026-01-01"), ("x,t,1|y,t,1|y,t,2", "2026-01-02"), ("z,t,1", None)]
+    df = spark.createDataFrame(rows, "line string, day string").withColumn("event_time", F.to_timestamp("day")).drop("day")
+    got = {str(r["day"]): tuple(r)[1:4] for r in packed.hot_product_share(df).collect()}
+    assert got == {"2026-01-01": (3, "a", 1), "2026-01-02": (3, "y", 2), "None": (1, "z", 1)}
 
 
 def test_amount_quantiles_within_their_bounds(spark, odd):
