@@ -24,12 +24,15 @@ DEFAULT_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
+    # Zone-less times are read as session time; UTC has no hour that does not exist.
+    "spark.sql.session.timeZone": "UTC",
 }
 
 
 def build_session(app_name: str, master: str | None = None, conf: dict | None = None) -> SparkSession:
-    """Create or reuse a session with :data:`DEFAULT_CONF` plus ``conf``."""
-    builder = SparkSession.builder.appName(app_name)
+    """Create or reuse a session with :data:`DEFAULT_CONF` plus ``conf`` and the Hive
+    catalog, whose tables outlive the process."""
+    builder = SparkSession.builder.appName(app_name).enableHiveSupport()
     if master:
         builder = builder.master(master)
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
