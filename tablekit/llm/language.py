@@ -7,7 +7,7 @@ forward algorithm; the text goes to the language that makes its words likeliest.
 
 from __future__ import annotations
 
-import regex
+import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 # Runs of letters; longer ones are scored in parts, which keeps products in range.
-LETTERS = regex.compile(r"\p{L}{1,24}")
+LETTERS = re.compile(r"[^\W\d_]{1,24}")
 START = "▁"
 UNKNOWN = 1e-7  # of a letter that the vocabulary lacks
 LONGEST = 16
@@ -108,38 +108,65 @@ def fit_languages(
     return LanguageModel(languages, {p: tuple(t.get(p, UNKNOWN) for t in tables) for p in every})
 
 
-class _WordScores(dict):
-    """Word to its row of log probabilities, one a language; emptied when it grows large."""
+class _WordScores:
+    """Log probabilities of words, one row a word and one column a language, kept from
+    batch to batch until there are too many."""
 
     def __init__(self, model: LanguageModel, most: int = 300_000):
-        super().__init__()
-        self.model, self.most = model, most
-        self.unknown = (UNKNOWN,) * len(model.languages)
-        self.rows = np.zeros((most, len(model.languages)))
-
-    def __missing__(self, word: str) -> int:
-        pieces, at = self.model.pieces, START + word
-        ahead = [(1.0,) * len(self.unknown)]
-        for end in range(1, len(at) + 1):
-            total = (0.0,) * len(self.unknown)
-            for start in range(max(0, end - LONGEST), end):
-                chances = pieces.get(at[start:end]) or (self.unknown if end - start == 1 else None)
-                if chances:
-                    total = [t + a * c for t, a, c in zip(total, ahead[start], chances)]
-            ahead.append(total)
-        row = self[word] = len(self)
-        self.rows[row] = np.log(ahead[-1])
-        return row
+        self.most = most
+        # Pieces are found by a number made of their letters from the last to the first.
+        letters = {p: _number(p) for p in model.pieces}
+        order = sorted(letters, key=letters.get)
+        self.numbers = np.array([letters[p] for p in order], np.uint64)
+        self.chances = np.array([model.pieces[p] for p in order]).reshape(len(order), len(model.languages))
+        self.clear()
+
+    def clear(self) -> None:
+        self.place: dict[str, int] = {}
+        self.rows = np.zeros((0, self.chances.shape[1]))
+
+    def learn(self, words: set[str]) -> None:
+        """Make rows for ``words`` that have none."""
+        if len(self.place) > self.most:
+            self.clear()
+        by_length = defaultdict(list)
+        for word in words - self.place.keys():
+            by_length[len(word)].append(word)
+        for own in by_length.values():
+            self.place.update(zip(own, range(len(self.place), len(self.place) + len(own))))
+        self.rows = np.concatenate([self.rows, *map(self._forward, by_length.values())])
+
+    def _forward(self, words: list[str]) -> np.ndarray:
+        """The forward algorithm for words of one length, all at once: what reaches a
+        letter is the sum over the pieces that end there."""
+        letters = np.array([START + w for w in words]).view(np.uint32).reshape(len(words), -1)
+        length = letters.shape[1]
+        ahead = np.zeros((length + 1, len(words), self.rows.shape[1]))
+        ahead[0] = 1.0
+        for end in range(1, length + 1):
+            number = np.zeros(len(words), np.uint64)
+            for start in range(end - 1, max(0, end - LONGEST) - 1, -1):
+                number = number * _BASE + letters[:, start]
+                at = np.minimum(np.searchsorted(self.numbers, number), len(self.numbers) - 1)
+                known = self.numbers[at] == number
+                ahead[end, known] += ahead[start, known] * self.chances[at[known]]
+                if end - start == 1:
+                    ahead[end, ~known] += ahead[start, ~known] * UNKNOWN
+        return np.log(ahead[-1])
 
     def of(self, words: list[str]) -> np.ndarray:
-        """The summed log probabilities of ``words``."""
-        total = np.zeros(len(self.unknown))
-        for at in range(0, len(words), self.most // 4):
-            part = words[at : at + self.most // 4]
-            if len(self) + len(part) > self.most:
-                self.clear()
-            total += self.rows[[self[w] for w in part]].sum(axis=0)
-        return total
+        """The summed log probabilities of learned ``words``."""
+        return self.rows[[self.place[w] for w in words]].sum(axis=0)
+
+
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _number(piece: str) -> int:
+    number = 0
+    for letter in reversed(piece):
+        number = (number * int(_BASE) + ord(letter)) % 2**64
+    return number
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:
@@ -153,14 +180,16 @@ def language_of(text: Column, model: LanguageModel) -> Column:
         if not shared:
             shared.append(_WordScores(model))
         found = []
-        for text in texts:
-            words = LETTERS.findall(text.lower()) if text and model.languages else []
-            if not words:
-                found.append(("und", 0.0))
-                continue
-            logs = shared[0].of(words)
-            best = int(np.argmax(logs))
-            found.append((model.languages[best], float(1 / np.exp(logs - logs[best]).sum())))
+        for at in range(0, len(texts), 500):
+            part = [LETTERS.findall(t.lower()) if t and model.languages else [] for t in texts[at : at + 500]]
+            shared[0].learn(set().union(*part))
+            for words in part:
+                if not any(letter.isalpha() for word in words for letter in word):
+                    found.append(("und", 0.0))
+                    continue
+                logs = shared[0].of(words)
+                best = int(np.argmax(logs))
+                found.append((model.languages[best], float(1 / np.exp(logs - logs[best]).sum())))
         return pd.DataFrame(found, columns=["lang_pred", "score"])
 
     return predict(text)
