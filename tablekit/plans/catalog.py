@@ -90,3 +90,17 @@ def smoke_write_probe(spark: SparkSession, tables_dir: str, table: str | None =
     smoke_write(spark, "true", table, probe)
     smoke_write(spark, "TRUE", table, probe)
     return table_scan(spark, table)
+
+
+def account_master_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts whose name, region or status differs from its trimmed, lower-case form,
+    with the three forms, to plan normalising the master. Trimming removes characters up
+    to the space; NULL is its own form."""
+    texts = {"name_form": "account_name", "region_form": "region_code", "status_form": "status"}
+    up_to_space = F.lit("".join(map(chr, range(33))))
+    forms = {form: F.lower(F.btrim(F.col(text), up_to_space)) for form, text in texts.items()}
+    differs = F.lit(False)
+    for form, text in texts.items():
+        differs = differs | ~F.col(form).eqNullSafe(F.col(text))
+    found = accounts(spark, tables_dir).select("account_id", *texts.values()).withColumns(forms)
+    return found.where(differs)

@@ -109,3 +109,16 @@ PROFILE_BASKET_LINES_SQL = profile_sql(
     [("record_id", "number"), ("account_id", "number"), ("event_time", "time"), ("received_at", "time"),
      ("source_file", "text"), ("line", "text")],
 )
+
+ACCOUNT_MASTER_ANOMALIES_SQL = r"""
+WITH forms AS (
+  SELECT account_id, account_name, region_code, status,
+         lower(regexp_replace(account_name, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS name_form,
+         lower(regexp_replace(region_code, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS region_form,
+         lower(regexp_replace(status, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS status_form
+  FROM accounts
+)
+SELECT * FROM forms
+WHERE account_name IS DISTINCT FROM name_form OR region_code IS DISTINCT FROM region_form
+   OR status IS DISTINCT FROM status_form
+"""

@@ -153,3 +153,11 @@ def test_global_position_accepts_any_column_type(spark):
     ).repartition(5)
     got = rows.with_global_position(df, [F.col("k")]).orderBy("position").collect()
     assert [r["position"] for r in got] == list(range(1, 501)) and [r["k"] for r in got] == list(range(500))
+
+
+def test_account_master_anomalies(spark, odd):
+    from tablekit.plans.catalog_sql import ACCOUNT_MASTER_ANOMALIES_SQL
+
+    got = catalog.account_master_anomalies(spark, odd)
+    assert_same_rows(got.collect(), duck(odd, ACCOUNT_MASTER_ANOMALIES_SQL))
+    assert got.where("name_form != lower(trim(name_form))").count() == 0
