@@ -3,7 +3,7 @@
 Jobs never pick a machine-local folder for data that must outlive a task. Streaming
 progress and state, staged files and any lineage cut live under the folder the cluster
 names in ``spark.checkpoint.dir``; only when that is unset does a job fall back to a
-folder inside the catalog's warehouse, which is shared storage by construction.
+folder inside the catalog's warehouse, so on a cluster set one of the two to shared storage.
 """
 
 from __future__ import annotations
