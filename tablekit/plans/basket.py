@@ -8,10 +8,12 @@ Only the columns a job uses are read: Parquet column pruning keeps the scan narr
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.operators import packed, profile, rows, sketches, versions
+from tablekit.operators import buying, packed, profile, rows, sketches, versions
 from tablekit.plans.merge import BUCKET, merge_latest
 from tablekit.session import fresh_table_name
 from tablekit.sources.sinks import overwrite_table, write_partitioned
@@ -134,6 +136,26 @@ def account_totals_named(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def account_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts that keep buying, by month of first purchase and months since."""
+    return buying.cohort_retention(basket_lines(spark, tables_dir))
+
+
+def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products that at least one in 200 baskets hold together."""
+    return buying.bought_together(basket_lines(spark, tables_dir))
+
+
+def product_demand_forecast(spark: SparkSession, tables_dir: str, start: date = date(2026, 6, 3)) -> DataFrame:
+    """Expected items of every product on each of the 28 days from ``start``."""
+    return buying.demand_forecast(basket_lines(spark, tables_dir), start)
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str, before: date = date(2026, 6, 3)) -> DataFrame:
+    """Ten products for every account that it had not bought before ``before``."""
+    return buying.recommend_products(basket_lines(spark, tables_dir), before)
+
+
 def source_file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landing file: rows, items and items per validation outcome."""
     return packed.source_file_quality(basket_lines(spark, tables_dir))

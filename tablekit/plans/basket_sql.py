@@ -259,3 +259,42 @@ SELECT product, count(*)::BIGINT AS n_items,
        (count(*) FILTER (WHERE NOT standard AND NOT t_separated))::BIGINT AS n_other
 FROM shaped GROUP BY product
 """
+
+ACCOUNT_COHORT_RETENTION_SQL = """
+WITH active AS (
+    SELECT DISTINCT account_id, date_trunc('month', event_time)::DATE AS month
+    FROM basket_lines WHERE account_id IS NOT NULL AND event_time IS NOT NULL
+),
+cohorts AS (SELECT account_id, min(month) AS cohort_month FROM active GROUP BY account_id),
+sizes AS (SELECT cohort_month, count(*) AS n FROM cohorts GROUP BY cohort_month)
+SELECT cohort_month, date_diff('month', cohort_month, month)::INTEGER AS months_after,
+       count(*)::BIGINT AS n_active, count(*) / any_value(n) AS share
+FROM active JOIN cohorts USING (account_id) JOIN sizes USING (cohort_month)
+GROUP BY cohort_month, month
+"""
+
+# The products of the latest version of each record, each once.
+_BASKETS = """
+WITH latest AS (
+    SELECT record_id, line FROM basket_lines
+    QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY received_at DESC, line DESC NULLS LAST) = 1
+),
+baskets AS (
+    SELECT DISTINCT record_id, product
+    FROM (SELECT record_id, split_part(unnest(string_split(line, '|')), ',', 1) AS product FROM latest)
+    WHERE product <> ''
+)
+"""
+
+BOUGHT_TOGETHER_SQL = _BASKETS + """
+, total AS (SELECT count(DISTINCT record_id) AS n FROM baskets),
+single AS (SELECT product, count(*) AS n FROM baskets GROUP BY product),
+pairs AS (
+    SELECT a.product, b.product AS other, count(*)::BIGINT AS n_both
+    FROM baskets a JOIN baskets b ON a.record_id = b.record_id AND a.product <> b.product
+    GROUP BY a.product, b.product
+)
+SELECT p.product, p.other, n_both, n_both / s.n AS confidence, (n_both / s.n) / (o.n / total.n) AS lift
+FROM pairs p JOIN single s ON s.product = p.product JOIN single o ON o.product = p.other, total
+WHERE 200 * n_both >= total.n
+"""

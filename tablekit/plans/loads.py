@@ -1,4 +1,4 @@
-"""CSV load jobs with a declared schema: a typed load and a bad-row quarantine."""
+"""CSV load jobs without inferred types: cells as text, and a bad-row quarantine."""
 
 from __future__ import annotations
 
@@ -10,6 +10,12 @@ from tablekit.sources.csv import classify_rows, csv_cells
 from tablekit.sources.sinks import overwrite_table
 
 
+def load_text_cells(spark: SparkSession, path: str, table: str, line_breaks: bool = False) -> None:
+    """Save a header CSV as ``table``, replacing it, every cell as the text in the file.
+    ``line_breaks`` allows line breaks inside quoted cells."""
+    overwrite_table(csv_cells(spark, path, line_breaks), table)
+
+
 def quarantine_csv(spark: SparkSession, path: str, schema: StructType, clean_table: str,
                    quarantine_table: str, id_column: str | None = None) -> None:
     """Load a header CSV by ``schema``: rows whose cells all fit go, typed, to

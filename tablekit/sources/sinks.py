@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -29,6 +29,11 @@ def jvm_trim(text: str) -> str:
     return text.strip(_JVM_TRIM)
 
 
+def jvm_trimmed(text: Column) -> Column:
+    """As :func:`jvm_trim`, for a column."""
+    return F.regexp_replace(text, r"\A[\x00-\x20]+|[\x00-\x20]+\z", "")
+
+
 def parse_partition_spec(spec: str | None) -> list[str] | str:
     """Turn a partition spec into column names.
 

@@ -30,6 +30,8 @@ CASES = [
     (basket.duplicate_record_report, basket_sql.DUPLICATE_RECORD_REPORT_SQL),
     (basket.record_corrections, basket_sql.RECORD_CORRECTIONS_SQL),
     (basket.dedup_basket_lines, basket_sql.DEDUP_BASKET_LINES_SQL),
+    (basket.account_cohort_retention, basket_sql.ACCOUNT_COHORT_RETENTION_SQL),
+    (basket.bought_together, basket_sql.BOUGHT_TOGETHER_SQL),
     (basket.basket_upsert, basket_sql.BASKET_UPSERT_SQL),
     (basket.bad_item_quarantine, basket_sql.BAD_ITEM_QUARANTINE_SQL),
     (basket.items_by_day_table, basket_sql.ITEMS_BY_DAY_TABLE_SQL),
