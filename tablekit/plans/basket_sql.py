@@ -41,6 +41,16 @@ valid AS (
 )
 """
 
+# The same over the latest version of each record only.
+LATEST_ITEMS_CTE = BASKET_ITEMS_CTE.replace(
+    "FROM basket_lines",
+    """FROM (
+        SELECT * FROM basket_lines
+        QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY received_at DESC, line DESC NULLS LAST,
+            source_file DESC, account_id DESC NULLS LAST, event_time DESC NULLS LAST) = 1
+    )""",
+)
+
 ROW_COUNT_SQL = "SELECT count(*)::BIGINT AS n FROM basket_lines"
 
 ITEM_COUNT_SQL = BASKET_ITEMS_CTE + "SELECT count(*)::BIGINT AS n FROM items"

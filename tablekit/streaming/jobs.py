@@ -21,8 +21,10 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from tablekit.functions.packed import count_present, items_of, sum_present, valid_amounts
 from tablekit.operators.packed import classified_items, source_file_quality, valid_items
+from tablekit.operators.versions import latest_versions
 from tablekit.plans.merge import merge_latest
-from tablekit.streaming.sinks import append_batch, append_new_rows, merge_batch
+from tablekit.streaming.corrections import total_changes
+from tablekit.streaming.sinks import append_batch, append_new_rows, merge_batch, stored_before
 
 BASKET_SCHEMA = StructType(
     [
@@ -114,6 +116,22 @@ def key_totals(stream: DataFrame, table: str, checkpoint: str, **trigger) -> Str
                   output_mode="update", **trigger)
 
 
+def account_totals(stream: DataFrame, table: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Keep totals per account current while corrections replace earlier versions of a
+    record; read them with :func:`tablekit.streaming.corrections.current_totals`.
+
+    Each micro-batch appends to ``table`` how it changes the totals, and its records to
+    ``<table>_versions``, from which later batches learn what they replace.
+    """
+    versions = f"{table}_versions"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        append_batch(total_changes(batch, stored_before(batch, batch_id, versions)), batch_id, table)
+        append_batch(latest_versions(batch), batch_id, versions)
+
+    return _start(stream, checkpoint, process, **trigger)
+
+
 def hourly_amounts(stream: DataFrame, table: str, checkpoint: str, watermark: str | None = None,
                    **trigger) -> StreamingQuery:
     """Per clock hour of basket time: rows, valid items and their amount total, kept in

@@ -35,6 +35,15 @@ def append_batch(batch: DataFrame, batch_id: int, table: str) -> None:
         rows.write.mode("overwrite").partitionBy(BATCH).saveAsTable(table)
 
 
+def stored_before(batch: DataFrame, batch_id: int, table: str) -> DataFrame:
+    """The rows that :func:`append_batch` stored in ``table`` for other batches, with the
+    columns of ``batch``; none if there is no table yet."""
+    spark = batch.sparkSession
+    if not spark.catalog.tableExists(table):
+        return spark.createDataFrame([], batch.schema)
+    return spark.table(table).where(F.col(BATCH) != batch_id).select(*batch.columns)
+
+
 def append_new_rows(batch: DataFrame, batch_id: int, table: str, time: str) -> None:
     """Append the distinct rows of ``batch`` that ``table`` lacks. Rows are stored by the
     day of ``time``, and only the days that the batch holds are read. What an earlier try

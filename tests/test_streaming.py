@@ -14,7 +14,8 @@ from tablekit.plans import basket
 from tablekit.session import fresh_table_name
 from tablekit.sources.tables import table_scan
 from tablekit.streaming import jobs
-from tablekit.streaming.sinks import append_batch, append_new_rows, merge_batch, read_appended
+from tablekit.streaming.corrections import current_totals, total_changes
+from tablekit.streaming.sinks import append_batch, append_new_rows, merge_batch, read_appended, stored_before
 from tests.conftest import assert_same_rows
 
 
@@ -120,3 +121,20 @@ def test_file_quality_equals_the_batch_report(spark, tables):
     table = fresh_table_name("s_quality")
     lines = staged_run(spark, tables, lambda s, c: jobs.file_quality(s, table, c))
     assert_same_rows(read_appended(table_scan(spark, table)).collect(), packed.source_file_quality(lines).collect())
+
+
+def test_corrections_leave_no_trace_in_account_totals(spark):
+    schema = "record_id int, account_id int, event_time timestamp, received_at int, source_file string, line string"
+    # Versions of four records, made up for this test: 1 loses a NaN and a huge amount, 2
+    # moves to another account, 3 is repeated, and an older version of 4 comes late.
+    batches = [
+        [(1, 7, 1, "a,t,NaN|a,t,1e30|a,t,0.1"), (2, 8, 1, "a,t,5"), (3, None, 1, "a,t,Infinity"), (4, 7, 5, None)],
+        [(1, 7, 2, "a,t,0.1|a,t,0.2|a,t,x"), (2, 7, 2, "a,t,5"), (3, None, 1, "a,t,Infinity"), (4, 7, 4, "a,t,9")],
+    ]
+    changes, versions = fresh_table_name("s_changes"), fresh_table_name("s_versions")
+    for number in (0, 1, 1):
+        batch = spark.createDataFrame([(r, a, None, at, "f", line) for r, a, at, line in batches[number]], schema)
+        append_batch(total_changes(batch, stored_before(batch, number, versions)), number, changes)
+        append_batch(latest_versions(batch), number, versions)
+    got = {tuple(r) for r in current_totals(table_scan(spark, changes)).collect()}
+    assert got == {(7, 3, 3, 5.3), (None, 1, 1, float("inf"))}
