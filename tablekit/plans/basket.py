@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.operators import buying, packed, profile, rows, sketches, versions
-from tablekit.plans.merge import BUCKET, merge_latest
+from tablekit.plans.merge import merge_latest, read_merged
 from tablekit.session import fresh_table_name
 from tablekit.sources.sinks import overwrite_table, write_partitioned
 from tablekit.sources.tables import read_named, table_scan
@@ -259,4 +259,4 @@ def basket_upsert(spark: SparkSession, tables_dir: str, table: str | None = None
     records = basket_lines(spark, tables_dir)
     merge_latest(spark, records, table)
     merge_latest(spark, records, table)
-    return table_scan(spark, table).drop(BUCKET)
+    return read_merged(spark, table)

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablekit.plans.merge import merge_latest
+from tablekit.plans.merge import BUCKET, MERGE, merge_latest
 from tablekit.sources.sinks import overwrite_partitions
 
 BATCH = "_batch"
@@ -76,4 +76,4 @@ def merge_batch(batch: DataFrame, batch_id: int, table: str, key: str | Sequence
 
 def read_appended(table_df: DataFrame) -> DataFrame:
     """A table written by this module, without its bookkeeping columns."""
-    return table_df.drop(BATCH, DAY, "_bucket")
+    return table_df.drop(BATCH, DAY, BUCKET, MERGE)

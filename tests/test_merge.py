@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.operators.versions import latest_versions
 from tablekit.plans import basket
-from tablekit.plans.merge import merge_latest
+from tablekit.plans.merge import merge_latest, read_merged
 from tablekit.session import fresh_table_name
 from tablekit.sources.tables import table_scan
 from tests.conftest import assert_same_rows
@@ -21,7 +23,7 @@ def test_batches_in_any_order_give_the_one_shot_result(spark, odd):
         for part in order:
             merge_latest(spark, part, table)
         merge_latest(spark, order[0], table)
-        assert_same_rows(table_scan(spark, table).drop("_bucket").collect(), expected)
+        assert_same_rows(read_merged(spark, table).collect(), expected)
 
 
 def test_ties_and_null_lines(spark):
@@ -69,3 +71,24 @@ def test_the_bucket_count_is_the_tables_own(spark):
     merge_latest(spark, rows.withColumn("v", F.lit(2)), table, order=["v"], buckets=8)
     got = table_scan(spark, table)
     assert got.count() == 50 and got.where("v = 2").count() == 50
+
+
+def test_a_merge_that_was_stopped_loses_nothing_and_can_be_repeated(spark, monkeypatch):
+    table = fresh_table_name("t_stopped")
+    rows = spark.range(20).select(F.col("id").alias("record_id"), F.lit(1).alias("v"))
+    update = rows.where("record_id < 5").withColumn("v", F.lit(2))
+    merge_latest(spark, rows, table, order=["v"], buckets=4)
+    run = SparkSession.sql
+
+    def stop_before_drop(session, query, *rest, **options):
+        if " DROP " in query:
+            raise KeyboardInterrupt
+        return run(session, query, *rest, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(SparkSession, "sql", stop_before_drop)
+        merge_latest(spark, update, table, order=["v"])
+    stopped = {tuple(r) for r in read_merged(spark, table).collect()}
+    assert stopped == {(i, 1) for i in range(20)} | {(i, 2) for i in range(5)}
+    merge_latest(spark, update, table, order=["v"])
+    assert sorted(map(tuple, read_merged(spark, table).collect())) == [(i, 2 if i < 5 else 1) for i in range(20)]
