@@ -31,9 +31,10 @@ DROPPED = {
 DROPPED_ROLES = {"alert", "alertdialog", "banner", "complementary", "contentinfo", "dialog", "form", "menu", "menubar", "navigation", "search"}
 # Words of class and id names that mark page furniture and reader comments.
 FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|banner|breadcrumbs?|comments?|consent|cookies?|disqus|"
-    r"footer|gdpr|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|overlay|pager|pagination|popup|promos?|"
-    r"promoted|recommended|related|replies|respond|share|sharing|sidebar|social|sponsored|sponsor|subscribe|toolbar|"
+    r"(?:^|[\s_-])(?:ads?(?:box|slot|space|unit)?|adverts?|advertisements?|advertising|banner|breadcrumbs?|comments?|"
+    r"consent|cookies?|disqus|footer|gdpr|masthead|menu|modal|(?:main|side|site|sub|top)?nav(?:bar|igation|links)?|"
+    r"newsletter|notices?|overlay|pager|pagination|popup|promos?|promoted|recommended|related|replies|respond|share|"
+    r"sharing|sidebar|social|sponsored|sponsor|subscribe|toolbar|"
     r"widget)(?=$|[\s_-])",
     re.IGNORECASE,
 )

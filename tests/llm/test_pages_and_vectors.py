@@ -15,7 +15,7 @@ ARTICLE = f"<h1>A  headline</h1><p>{PARAGRAPHS[0]}<p>{PARAGRAPHS[1].replace('&',
 EXPECTED = "\n".join(["A headline", *PARAGRAPHS])
 FURNITURE = (
     "<header>Site name</header><nav><ul><li><a href=a>Menu</a></ul></nav><aside>Aside</aside><div class='cookieNotice'>Cookies</div>"
-    "<div class='ad'>Buy this</div><form>Mail <input></form><script>var t='</p>';</script><style>p{}</style><footer>&copy; us</footer>"
+    "<div class='ad'>Buy this</div><div class='adbox'>Buy that</div><div id=topnav><a href=b>Go</a></div><form>Mail <input></form><script>var t='</p>';</script><style>p{}</style><footer>&copy; us</footer>"
 )
 
 
