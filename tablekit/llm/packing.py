@@ -27,6 +27,7 @@ from tablekit.llm.common import cut_lineage
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = "<|endoftext|>"
 CAPACITY = 2048
+ROWS_AT_ONCE = 500  # documents whose pieces a task holds before it passes them on
 
 
 @cache
@@ -53,17 +54,18 @@ def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = CAPACITY, end
         encoder = _encoder(vocabulary.value)
         stored = "<u2" if encoder.n_vocab <= 1 << 16 else "<u4"
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.append(encoder.encode_to_numpy(text or "", allowed_special="all"), end).astype("<u4")
-                n = len(ids)
-                first = n % capacity or capacity
-                starts = [0, *range(first, n, capacity)]
-                for piece, (start, stop) in enumerate(zip(starts, [*starts[1:], n])):
-                    own = ids[start:stop]
-                    kept = [own.astype(stored).tobytes()] if keep_ids else []
-                    rows.append((doc_id, piece, start, stop - start, zlib.crc32(own.tobytes()), *kept))
-            yield pd.DataFrame(rows, columns=names)
+            for at in range(0, len(batch), ROWS_AT_ONCE):
+                part, rows = batch.iloc[at : at + ROWS_AT_ONCE], []
+                for doc_id, text in zip(part["doc_id"], part["text"]):
+                    ids = np.append(encoder.encode_to_numpy(text or "", allowed_special="all"), end).astype("<u4")
+                    n = len(ids)
+                    first = n % capacity or capacity
+                    starts = [0, *range(first, n, capacity)]
+                    for piece, (start, stop) in enumerate(zip(starts, [*starts[1:], n])):
+                        own = ids[start:stop]
+                        kept = [own.astype(stored).tobytes()] if keep_ids else []
+                        rows.append((doc_id, piece, start, stop - start, zlib.crc32(own.tobytes()), *kept))
+                yield pd.DataFrame(rows, columns=names)
 
     schema = T.StructType(
         [
