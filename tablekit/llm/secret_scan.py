@@ -13,6 +13,18 @@ import hashlib
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A private key reaches from its first line to its END line, the next with five dashes.
+# Without one it reaches over the base64 that follows: runs that are long, padded or alone
+# on their line, which may be quoted or end in a written-out \n. No group repeats without
+# bound, as that would use up the stack on long texts.
+_KEY_LINE = r"[A-Z ]{0,30}PRIVATE KEY-----"
+_KEY_GAP = r"""(?:\\[nr]|[\s"'>#|*,;])"""
+_KEY_TEXT = r"[A-Za-z0-9+/]++(?:(?<=[A-Za-z0-9+/]{40})|={1,2}(?![A-Za-z0-9+/=])|[ \t]*+(?:\\[nr]|[\r\n]|\z))"
+_KEY_REST = (
+    r"(?:\s{1,4}(?:Proc-Type|DEK-Info):[^\r\n\\]*+){0,2}"
+    rf"[\s\S]*?(?={_KEY_GAP}{{1,80}}+(?!{_KEY_TEXT})|(?!{_KEY_GAP})[^A-Za-z0-9+/=]|\z)"
+)
+
 # kind, pattern, the group whose length counts, its least length. Matches that are too
 # short are dropped after matching, as they use up their characters.
 RULES = (
@@ -24,7 +36,7 @@ RULES = (
     ),
     ("access", r"AKIA[A-Z0-9]{12,}", 0, 16),
     ("hex", r"(?<![0-9a-f])[0-9a-f]{32,}", 0, 32),
-    ("private_key", r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----", 0, 1),
+    ("private_key", rf"-----BEGIN {_KEY_LINE}(?:(?>[\s\S]*?-----)END {_KEY_LINE}|{_KEY_REST})", 0, 1),
 )
 KINDS = tuple(rule[0] for rule in RULES)
 
