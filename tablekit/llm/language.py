@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import sentencepiece
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -70,29 +70,34 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from ``docs`` (text, lang), leaving out NULL languages.
 
-    About ``docs_each`` documents of each language are chosen by hash, and their
-    ``words_each`` commonest words a language set the piece probabilities by expectation
-    maximisation. Both bound what reaches the driver.
+    The first ``docs_each`` distinct texts with letters of each language, in hash order,
+    are read, and the ``words_each`` commonest words of each language set its piece
+    probabilities by expectation maximisation. Both bound what reaches the driver.
     """
-    docs = docs.where("lang is not null and text is not null")
-    sizes = dict(docs.groupBy("lang").count().collect())
-    if not sizes:
-        return LanguageModel((), {})
-    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, docs_each / n))])
-    chance = F.pmod(F.xxhash64("text", F.lit(3)), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    docs = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    docs = docs.select("lang", "text", F.xxhash64("text", F.lit(3)).alias("hash"))
+
+    def first(rows: DataFrame, most: int, *order: Column | str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
+        return rows.withColumn("place", place).where(F.col("place") <= most).drop("place")
 
     def count(batches):
+        seen = set()  # copies of a text count once
         for batch in batches:
-            found: Counter = Counter()
-            for lang, text in zip(batch["lang"], batch["text"]):
-                found.update((lang, word) for word in LETTERS.findall(text.lower()))
-            yield pd.DataFrame([(*key, n) for key, n in found.items()], columns=["lang", "word", "n"])
-
-    sampled = docs.where(chance < F.element_at(share, F.col("lang"))).select("lang", "text")
-    words = sampled.mapInPandas(count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    # Dividing by the documents sampled makes the languages' counts comparable.
-    per_doc = F.col("n") / F.element_at(F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, float(min(n, docs_each)))]), F.col("lang"))
-    top = words.orderBy(per_doc.desc(), "lang", "word").limit(words_each * len(sizes)).collect()
+            found = []
+            for lang, text, number in zip(batch["lang"], batch["text"], batch["hash"]):
+                if (lang, number) not in seen:
+                    seen.add((lang, number))
+                    found += [(lang, number, *word) for word in Counter(LETTERS.findall(text.lower())).items()]
+            yield pd.DataFrame(found, columns=["lang", "hash", "word", "n"])
+
+    chosen = first(docs.select("lang", "hash").distinct(), docs_each, "hash")
+    counted = docs.join(F.broadcast(chosen), ["lang", "hash"]).select("lang", "text", "hash")
+    counted = counted.mapInPandas(count, "lang string, hash long, word string, n long").distinct()
+    words = counted.groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    top = first(words, words_each, F.desc("n"), "word").collect()
+    if not top:
+        return LanguageModel((), {})
     known = vocabulary(vocabulary_file)
     languages = tuple(sorted({r["lang"] for r in top}))
     tables = []
