@@ -31,26 +31,32 @@ DROPPED = {
 DROPPED_ROLES = {"alert", "alertdialog", "banner", "complementary", "contentinfo", "dialog", "form", "menu", "menubar", "navigation", "search"}
 # Words of class and id names that mark page furniture and reader comments.
 FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?(?:box|slot|space|unit)?|adverts?|advertisements?|advertising|banner|breadcrumbs?|comments?|"
+    r"(?:^|(?<=[\s_-]))(?:ads?(?:box|slot|space|unit)?|adverts?|advertisements?|advertising|banner|breadcrumbs?|comments?|"
     r"consent|cookies?|disqus|footer|gdpr|masthead|menu|modal|(?:main|side|site|sub|top)?nav(?:bar|igation|links)?|"
     r"newsletter|notices?|overlay|pager|pagination|popup|promos?|promoted|recommended|related|replies|respond|share|"
     r"sharing|sidebar|social|sponsored|sponsor|subscribe|toolbar|"
     r"widget)(?=$|[\s_-])",
     re.IGNORECASE,
 )
+# By how much such a name lowers a node's density. Adverts, notices of cookies and comments
+# are prose like the article, so their names count for more.
+LOWERED, PROSE_LOWERED = 0.5, 0.1
+PROSE = re.compile(r"ad|comment|consent|cookie|disqus|gdpr|newsletter|promo|repl|respond|sponsor|subscribe")
 # A start tag of the key closes an open element of the value, up to the nearest of LIMITS.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 LIMITS = {"article", "body", "div", "dl", "html", "main", "ol", "section", "table", "ul"}
 
 
 class _Node:
-    __slots__ = ("name", "parent", "children", "dropped", "named", "chars", "link_chars", "tags", "link_tags", "density", "sum")
+    __slots__ = ("name", "parent", "children", "dropped", "named", "words", "weight", "chars", "link_chars", "tags", "link_tags", "density", "sum")
 
     def __init__(self, name: str, parent: _Node | None):
         self.name, self.parent = name, parent
         self.children: list[_Node | str] = []
-        # dropped: furniture by its element or role; named: only by its class or id.
+        # dropped: furniture by its element or role; named: only by its class or id, which
+        # have these words of FURNITURE.
         self.dropped = self.named = False
+        self.words: set[str] = set()
 
     def above(self):
         node = self.parent
@@ -59,10 +65,10 @@ class _Node:
             node = node.parent
 
 
-def _named_furniture(attributes: dict[str, str | None]) -> bool:
-    """Whether class or id names say so; ``cookieNotice`` reads as two words."""
+def _furniture_words(attributes: dict[str, str | None]) -> set[str]:
+    """The words of class and id that say so; ``cookieNotice`` reads as two words."""
     names = (re.sub(r"(?<=[a-z])(?=[A-Z])", "-", attributes.get(a) or "") for a in ("class", "id"))
-    return any(map(FURNITURE.search, names))
+    return {word.lower() for name in names for word in FURNITURE.findall(name)}
 
 
 class _TreeBuilder(HTMLParser):
@@ -88,10 +94,12 @@ class _TreeBuilder(HTMLParser):
             # An article's own header holds its headline.
             or (tag == "header" and not any(n.name in ("article", "main") for n in child.above()))
         )
-        child.named = tag not in ("html", "body", "main") and _named_furniture(attributes)
+        if tag not in ("html", "body", "main", "article"):
+            child.words = _furniture_words(attributes)
+            child.named = bool(child.words)
         if tag in ("main", "h1"):  # a layout "with-sidebar" around the article is no sidebar
             for node in child.above():
-                node.named = False
+                node.named, node.words = False, set()
         self.at.children.append(child)
         if tag not in VOID:
             self.at = child
@@ -139,6 +147,48 @@ def _measure(nodes: list[_Node]) -> None:
         node.sum = sum(c.density for c in node.children if isinstance(c, _Node) and not (c.dropped or c.named))
 
 
+def _clear_names(root: _Node) -> None:
+    """Take back ``named`` where the text says otherwise.
+
+    A name lowers the density of all that is below it. What then still has the greatest
+    density sum holds the article, so the names on it, on what is around it and on what
+    makes up most of it mark no furniture beside it. (Inside a "with-sidebar" the sidebar is
+    still one.) Other named nodes stay if they are as dense as the article even so.
+    """
+    found, waiting = False, [(root, 1.0)]
+    while waiting:
+        node, weight = waiting.pop()
+        if node.named:
+            found = True
+            weight = min(weight, PROSE_LOWERED if any(map(PROSE.match, node.words)) else LOWERED)
+            node.named = False
+        node.weight = weight
+        waiting.extend((c, weight) for c in node.children if isinstance(c, _Node) and not c.dropped)
+    if not found:
+        return
+    nodes = _in_order(root)
+    _measure(nodes)
+
+    def lowered(node: _Node) -> float:
+        return node.density * node.weight
+
+    below = {id(n): [c for c in n.children if isinstance(c, _Node) and not c.dropped] for n in nodes}
+    sums = {id(n): sum(map(lowered, below[id(n)])) for n in nodes}
+    heart = max(nodes, key=lambda n: sums[id(n)])
+    most = set().union(*(c.words for c in below[id(heart)]))
+    most = {w for w in most if 2 * sum(lowered(c) for c in below[id(heart)] if w in c.words) > sums[id(heart)]}
+    # For each node around the article, the harmless names further in; others take those of
+    # the innermost such node that they are in.
+    harmless = {}
+    for node in (heart, *heart.above()):
+        harmless[id(node)] = most
+        most = most | node.words if node.words else most
+    for node in nodes:
+        if id(node) not in harmless:
+            harmless[id(node)] = harmless[id(node.parent)]
+            node.named = bool(node.words) and not node.words <= harmless[id(node)] and lowered(node) < heart.density
+
+
 def _content(nodes: list[_Node]) -> _Node:
     """The node that holds the article.
 
@@ -187,6 +237,7 @@ def main_text_of(html: str | None) -> str:
     builder = _TreeBuilder()
     builder.feed(html)
     builder.close()
+    _clear_names(builder.root)
     nodes = _in_order(builder.root)
     _measure(nodes)
     return "\n".join(_blocks(_content(nodes)))
@@ -196,7 +247,8 @@ def main_text(html: Column) -> Column:
     """The main text of a column of whole pages.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader
-    comments are left out; nothing else is dropped or cut. Character references are
+    comments are left out; nothing else is dropped or cut. Class and id names help to tell
+    them, but never decide against the densest text or an article element. Character references are
     decoded, white space inside a block becomes one space, and blocks are joined by one
     line end in page order. NULL, empty and text-free pages give an empty string.
     """

@@ -32,6 +32,23 @@ def test_article_without_furniture(page):
     assert html_text.main_text_of(page) == EXPECTED
 
 
+WIDGET = "<div class='elementor-widget elementor-widget-text-editor'>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<body>{FURNITURE}{WIDGET}<p>{PARAGRAPHS[0]}<p>{PARAGRAPHS[1]}</div>{FURNITURE}</body>",
+        f"<body>{FURNITURE}<div>{WIDGET}<p>{PARAGRAPHS[0]}</div>{WIDGET}<p>{PARAGRAPHS[1]}</div></div>{FURNITURE}</body>",
+        f"<body>{FURNITURE}<h1>Site</h1><article class='post category-social'><p>{PARAGRAPHS[0]}<p>{PARAGRAPHS[1]}"
+        f"<div class=social-share><a href=x>Share</a></div></article>{FURNITURE}</body>",
+        f"<body>{FURNITURE}<div class=post><p>{PARAGRAPHS[0]}<p>{PARAGRAPHS[1]}</div><div id=comments>{'<p>Readers write as much as that.' * 8}</div></body>",
+    ],
+)
+def test_names_do_not_remove_the_article(page):
+    assert html_text.main_text_of(page) == "\n".join(PARAGRAPHS)
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain &lt;text&gt;", "<p>", "<div>" * 5000 + "deep", "<p>a\n b</p>c<br>d"]
     got = spark.createDataFrame(list(enumerate(pages)), "i int, html string").select("i", html_text.main_text(F.col("html")).alias("t"))
