@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.llm import (
+    byte_pairs,
     compression_quality,
     html_text,
     language,
@@ -118,3 +119,17 @@ def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The SimHash fingerprint and near-duplicate component of every document."""
     found = simhash.near_duplicates(_table(spark, tables, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def byte_pair_digests(spark: SparkSession, tables: str) -> DataFrame:
+    """The number of tokens of every document, and digests of its token ids and of the
+    bytes that they decode to."""
+    ranks = byte_pairs.read_ranks(spark, tokenizer_file("byte_bpe_50k.tiktoken"))
+    ids = _table(spark, tables, "documents").select("doc_id", byte_pairs.encode(F.col("text"), ranks).alias("ids"))
+    both = ids.withColumn("decoded", byte_pairs.decode(F.col("ids"), ranks))
+    return both.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
