@@ -14,10 +14,13 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 import tiktoken
-from pyspark.sql import Column, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # How the vocabulary's tokenizer cuts text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -26,6 +29,7 @@ BETWEEN = regex.compile(r"(?<=\S)(?= \S)")
 NONE = np.iinfo(np.int32).max  # the rank of a pair that does not merge
 WIDTHS = [4, 6, 8, 12, 16, 24, 32, 64, 128, 256]  # of the matrices; longer pieces go alone
 CHARS_AT_ONCE = 1_000_000
+ROWS_AT_ONCE = 500  # texts whose ids a task holds before it passes them on
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -246,32 +250,41 @@ def _vocabulary(lines: str) -> Vocabulary:
     return Vocabulary(lines)
 
 
-def read_ranks(spark: SparkSession, ranks_file: str):
+def read_ranks(spark: SparkSession, ranks_file: str) -> Broadcast:
     """The lines of a vocabulary file, sent to every executor once."""
     with open(ranks_file) as f:
         return spark.sparkContext.broadcast(f.read())
 
 
-def encode(text: Column, ranks) -> Column:
-    """The token ids of a text column as binary: little-endian unsigned 32-bit numbers.
+def encode_texts(docs: DataFrame, ranks: Broadcast, decoded: bool = False) -> DataFrame:
+    """``docs`` with the token ids of ``text`` as a binary column ``ids``: little-endian
+    unsigned 32-bit numbers. ``decoded`` adds the bytes that they decode to, as a column of
+    that name. Columns of these names are replaced, others stay.
 
     ``ranks`` comes from :func:`read_ranks`. NULL and empty texts have no ids; special
     tokens' names are ordinary text. Texts are encoded whole, whatever their length, and
     each on its own, so repeated rows get equal ids and an empty table gives none.
     """
+    docs = docs.drop("ids", "decoded")
+    names = [*docs.columns, "ids", *["decoded"] * decoded]
 
-    @F.pandas_udf("binary")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(ranks.value)
         for batch in batches:
-            yield pd.Series(list(vocabulary.encode(batch.tolist())), dtype=object)
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(at, ROWS_AT_ONCE)
+                found = [list(vocabulary.encode(part.column("text").to_pylist()))]
+                if decoded:
+                    found.append([vocabulary.decode(ids) for ids in found[0]])
+                yield pa.RecordBatch.from_arrays([*part.columns, *[pa.array(c, pa.binary()) for c in found]], names)
 
-    return ids(text)
+    added = [T.StructField(c, T.BinaryType()) for c in names[len(docs.columns) :]]
+    return docs.mapInArrow(add, T.StructType([*docs.schema.fields, *added]))
 
 
-def decode(ids: Column, ranks) -> Column:
-    """The bytes that a column of ids, as :func:`encode` gives them, stands for; none for
-    NULL, and none for ids that the vocabulary lacks."""
+def decode(ids: Column, ranks: Broadcast) -> Column:
+    """The bytes that a column of ids, as :func:`encode_texts` gives them, stands for; none
+    for NULL, and none for ids that the vocabulary lacks."""
 
     @F.pandas_udf("binary")
     def letters(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

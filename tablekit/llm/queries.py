@@ -125,9 +125,8 @@ def byte_pair_digests(spark: SparkSession, tables: str) -> DataFrame:
     """The number of tokens of every document, and digests of its token ids and of the
     bytes that they decode to."""
     ranks = byte_pairs.read_ranks(spark, tokenizer_file("byte_bpe_50k.tiktoken"))
-    ids = _table(spark, tables, "documents").select("doc_id", byte_pairs.encode(F.col("text"), ranks).alias("ids"))
-    both = ids.withColumn("decoded", byte_pairs.decode(F.col("ids"), ranks))
-    return both.select(
+    docs = _table(spark, tables, "documents").select("doc_id", "text")
+    return byte_pairs.encode_texts(docs, ranks, decoded=True).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

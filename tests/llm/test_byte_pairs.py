@@ -57,10 +57,11 @@ def test_a_million_spaces_take_seconds(both):
 
 def test_columns(spark):
     ranks = byte_pairs.read_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    texts = spark.createDataFrame([(1, "Two words"), (2, None), (3, ""), (1, "Two words")], "i int, ids string")
-    found = texts.select("i", byte_pairs.encode(F.col("ids"), ranks).alias("x")).withColumn("back", byte_pairs.decode(F.col("x"), ranks))
-    rows = sorted((r["i"], len(r["x"]) // 4, bytes(r["back"])) for r in found.collect())
-    assert rows == [(1, 2, b"Two words"), (1, 2, b"Two words"), (2, 0, b""), (3, 0, b"")]
-    assert found.limit(0).count() == 0
+    texts = spark.createDataFrame([(1, "Two words", 0.5), (2, None, 0.5), (None, "", 0.5), (1, "Two words", 0.5)], "i int, text string, ids double")
+    found = byte_pairs.encode_texts(texts, ranks, decoded=True).withColumn("again", byte_pairs.decode(F.col("ids"), ranks))
+    rows = [(r["i"], len(r["ids"]) // 4, bytes(r["decoded"]), bytes(r["again"])) for r in found.collect()]
+    two = (1, 2, b"Two words", b"Two words")
+    assert sorted(rows, key=str) == [two, two, (2, 0, b"", b""), (None, 0, b"", b"")]
+    assert byte_pairs.encode_texts(texts.limit(0), ranks).count() == 0
     unknown = spark.range(1).select(byte_pairs.decode(F.lit(bytearray(b"\xff\xff\xff\x7f")), ranks).alias("b"))
     assert bytes(unknown.first()["b"]) == b""
