@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablekit.sources.csv import classify_rows, csv_cells
+from tablekit.sources.csv import classify_rows, csv_by_header, csv_cells
 from tablekit.sources.sinks import overwrite_table
 
 
@@ -16,6 +16,12 @@ def load_text_cells(spark: SparkSession, path: str, table: str, line_breaks: boo
     overwrite_table(csv_cells(spark, path, line_breaks), table)
 
 
+def load_changed_columns(spark: SparkSession, folder: str, table: str) -> None:
+    """Save a folder of header CSV files as ``table``, replacing it, each cell under the
+    column that its own file's header names; see :func:`tablekit.sources.csv.csv_by_header`."""
+    overwrite_table(csv_by_header(spark, folder), table)
+
+
 def quarantine_csv(spark: SparkSession, path: str, schema: StructType, clean_table: str,
                    quarantine_table: str, id_column: str | None = None) -> None:
     """Load a header CSV by ``schema``: rows whose cells all fit go, typed, to

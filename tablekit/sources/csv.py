@@ -19,6 +19,9 @@ and shared by the typed load and the bad-row quarantine:
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -33,6 +36,7 @@ from pyspark.sql.types import (
     LongType,
     ShortType,
     StringType,
+    StructField,
     StructType,
     TimestampType,
 )
@@ -66,26 +70,77 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None,
     ``schema`` is given. Inference reads the data once more (a ``sampling_ratio`` below
     1 reads a sample instead).
 
+    Quotes make no difference to types: an empty cell, quoted or not, is NULL in every
+    column but text ones, where a quoted empty cell is the empty string. So exports that
+    quote every cell load like files without quotes.
+
     ``line_breaks`` allows line breaks inside quoted cells; each file is then read by one
     task. Without it such a cell breaks its row, and a row with another number of cells
     than the header is an error.
-
-    A file with a single column writes a NULL cell as an empty line, which the CSV
-    reader skips; such files are read line by line instead so those rows are kept.
     """
-    reader = _reader(spark, line_breaks)
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", "true").option("samplingRatio", str(sampling_ratio))
-    df = reader.csv(path)
-    if len(df.schema.fields) == 1 and not line_breaks:
-        return _single_column_csv(spark, path, df.schema)
-    return df
+    types = schema or _inferred(spark, path, sampling_ratio, line_breaks)
+    cells = csv_cells(spark, path, line_breaks, types.names)
+    return cells.select(*[_filled(f.name, f.dataType) for f in types.fields])
+
+
+def _inferred(spark: SparkSession, path: str | list[str], sampling_ratio: float = 1.0, line_breaks: bool = False) -> StructType:
+    reader = _reader(spark, line_breaks).option("inferSchema", "true").option("samplingRatio", str(sampling_ratio))
+    return reader.csv(path).schema
 
 
-def _single_column_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Parse a one-column header CSV line by line, an empty line being a NULL cell.
+def _filled(name: str, dtype: DataType) -> Column:
+    """A text cell as ``dtype``; empty cells of other types than text are NULL."""
+    cell = F.col(quote(name))
+    return (cell if isinstance(dtype, StringType) else F.nullif(cell, F.lit("")).cast(dtype)).alias(name)
+
+
+def csv_by_header(spark: SparkSession, path: str) -> DataFrame:
+    """Read a folder of header CSV files whose columns differ, in order or in number.
+
+    Every cell comes under the name in its own file's header; columns that a file lacks
+    are NULL in its rows. Columns stand in the order in which the files with the most
+    columns have them, then the others' additional ones. A column has one type, inferred
+    from its cells in all files, with empty cells as in :func:`csv_scan`.
+
+    One more pass over the lines finds the header of each file. Files with equal headers
+    are then read together, so the number of reads is that of different headers.
+    """
+    first = F.col("_metadata.file_block_start") == 0
+    lines = spark.read.text(path).where(first).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("row")
+    )
+    headers = lines.groupBy("file").agg(F.min_by("value", "row").alias("header"))
+    alike = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).collect()
+    groups = []
+    for files in sorted([unquote(f) for f in r["files"]] for r in alike):
+        types = _inferred(spark, files)
+        groups.append((csv_cells(spark, files, names=types.names), types))
+    groups.sort(key=lambda g: -len(g[1].fields))
+    names = list(dict.fromkeys(name for _, types in groups for name in types.names))
+    one_type = {name: _common_type([(cells, types[name].dataType) for cells, types in groups if name in types.names], name)
+                for name in names}
+    rows = [cells.select(*[_filled(n, one_type[n]) if n in types.names else F.lit(None).cast(one_type[n]).alias(n) for n in names])
+            for cells, types in groups]
+    return reduce(DataFrame.unionAll, rows)
+
+
+def _common_type(found: list[tuple[DataFrame, DataType]], name: str) -> DataType:
+    """The type that holds a column's cells in all files: a wider number, or a timestamp
+    for dates and timestamps, else text. Files without any value do not count."""
+    kinds = {dtype for _, dtype in found}
+    if len(kinds) > 1 and StringType() in kinds:
+        # A column without values is inferred as text.
+        cell = F.col(quote(name))
+        kinds = {t for cells, t in found if t != StringType() or cells.where(cell != "").limit(1).count()}
+    for wider in ([IntegerType(), LongType(), DoubleType()], [DateType(), TimestampType()]):
+        if kinds <= set(wider):
+            return max(kinds, key=wider.index)
+    return kinds.pop() if len(kinds) == 1 else StringType()
+
+
+def _single_column_csv(spark: SparkSession, path: str | list[str], name: str) -> DataFrame:
+    """The text cells of a one-column header CSV, read line by line, an empty line being a
+    NULL cell (the CSV reader skips such lines).
 
     The header is the first line of each file: among the lines of a file's first block,
     the one with the least row id. Those ids (one per file) are broadcast and removed.
@@ -99,15 +154,18 @@ def _single_column_csv(spark: SparkSession, path: str, schema: StructType) -> Da
     headers = lines.where(F.col("__block") == 0).groupBy("__file").agg(F.min("__row").alias("__row"))
     data = lines.join(F.broadcast(headers.select("__row")), "__row", "left_anti")
     options = {k: v for k, v in CSV_OPTIONS.items() if k != "header"}
-    ddl = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
-    parsed = F.from_csv(F.col("value"), ddl, options)
+    parsed = F.from_csv(F.col("value"), f"{quote(name)} string", options)
     return data.select(parsed.alias("__cells")).select("__cells.*")
 
 
-def csv_cells(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
+def csv_cells(spark: SparkSession, path: str | list[str], line_breaks: bool = False, names: list[str] | None = None) -> DataFrame:
     """Read a header CSV with every cell as text (no inference pass); ``line_breaks`` as
-    in :func:`csv_scan`."""
-    return _reader(spark, line_breaks).csv(path)
+    in :func:`csv_scan`. ``names`` replaces the header's, which is then not looked up."""
+    reader = _reader(spark, line_breaks)
+    names = names or reader.csv(path).columns
+    if len(names) == 1 and not line_breaks:
+        return _single_column_csv(spark, path, names[0])
+    return reader.schema(StructType([StructField(n, StringType()) for n in names])).csv(path)
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:

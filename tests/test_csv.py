@@ -115,6 +115,28 @@ def test_cells_keep_their_text(spark):
         csvsrc.csv_cells(spark, folder).collect()
 
 
+def test_quoted_empty_cells(spark):
+    quoted = '"id","n","seen","name"\n"1","5","2020-01-02 03:04:05","x"\n"2","","",""\n'
+    got = csvsrc.csv_scan(spark, write_file(quoted))
+    assert [t for _, t in got.dtypes] == ["int", "int", "timestamp", "string"]
+    assert sorted(tuple(r) for r in got.collect()) == [(1, 5, dt.datetime(2020, 1, 2, 3, 4, 5), "x"), (2, None, None, "")]
+    bigint = StructType([StructField(c, LongType()) for c in ("a", "b")])
+    assert [tuple(r) for r in csvsrc.csv_scan(spark, write_file('a,b\n7,""\n'), bigint).collect()] == [(7, None)]
+
+
+def test_files_with_different_columns(spark):
+    folder = write_file("id,name,n,day\n1,a,5,2020-01-02\n2,,,\n")
+    for name, text in (("new file.csv", "n,id,extra\n3000000000,3,x\n"), ("c.csv", "day,name\n2020-01-03 04:05:06,b\n"), ("d.csv", "extra\ny\n")):
+        with open(os.path.join(folder, name), "w") as handle:
+            handle.write(text)
+    got = csvsrc.csv_by_header(spark, folder)
+    assert got.dtypes == [("id", "int"), ("name", "string"), ("n", "bigint"), ("day", "timestamp"), ("extra", "string")]
+    assert sorted((tuple(r) for r in got.collect()), key=str) == sorted([
+        (1, "a", 5, dt.datetime(2020, 1, 2), None), (2, None, None, None, None), (3, None, 3000000000, None, "x"),
+        (None, "b", None, dt.datetime(2020, 1, 3, 4, 5, 6), None), (None, None, None, None, "y"),
+    ], key=str)
+
+
 def test_load_job_validates_arguments_and_replaces(spark):
     folder = write_file(MIXED)
     table = fresh_table_name("t_load")
