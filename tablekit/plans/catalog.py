@@ -7,10 +7,13 @@ take their target names as keyword arguments and return the saved table read bac
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.operators import profile, rows
+from tablekit.operators import keys, profile, rows
 from tablekit.plans.jobs import profile_table, smoke_write
 from tablekit.session import fresh_table_name
 from tablekit.sources.sinks import overwrite_table, write_partitioned
@@ -104,3 +107,18 @@ def account_master_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
         differs = differs | ~F.col(form).eqNullSafe(F.col(text))
     found = accounts(spark, tables_dir).select("account_id", *texts.values()).withColumns(forms)
     return found.where(differs)
+
+
+# Tables whose columns may hold each other's keys.
+JOINED_TABLES = ("basket_lines", "accounts", "survey_csv", "job_requests", "customer", "orders", "lineitem", "part", "supplier", "nation", "region")
+
+
+def unique_keys(spark: SparkSession, tables_dir: str, names: Sequence[str] = ("basket_lines", "accounts", "survey_csv")) -> DataFrame:
+    """Every smallest set of columns that identifies the rows of each table."""
+    found = [keys.unique_keys(read_named(spark, tables_dir, n)).select(F.lit(n).alias("table_name"), "*") for n in names]
+    return reduce(DataFrame.unionAll, found)
+
+
+def joinable_columns(spark: SparkSession, tables_dir: str, names: Sequence[str] = JOINED_TABLES) -> DataFrame:
+    """Column pairs by which the tables can be joined, judged by their values alone."""
+    return keys.joinable_columns({n: read_named(spark, tables_dir, n) for n in names})
