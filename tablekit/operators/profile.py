@@ -23,7 +23,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -94,8 +94,10 @@ def _collect_cells(aggregates: list[DataFrame]) -> dict[str, str | None]:
     return {row["k"]: row["v"] for row in pairs.collect()} if aggregates else {}
 
 
-def _cells(positional: DataFrame, batch: int | None = None) -> dict[str, str | None]:
-    """Every profile cell, keyed ``<stat>_<i>``, plus the row count under ``__rows``.
+def _cells(positional: DataFrame, batch: int | None = None, numbers: bool = False) -> dict[str, str | None]:
+    """Every profile cell, keyed ``<stat>_<i>``, plus the row count under ``__rows``. With
+    ``numbers`` also how many values of each column have been averaged, and the ``offset``
+    of their mean from its rounded value.
 
     Text that reads as a number is converted once per value in a projection. Wide tables
     are aggregated in batches of ``batch`` columns so each generated aggregate stays
@@ -120,6 +122,8 @@ def _cells(positional: DataFrame, batch: int | None = None) -> dict[str, str | N
         fixed_exprs, text_exprs = [], []
         for i in range(start, min(start + batch, len(fields))):
             fixed, text = _column_stats(fields[i], F.col(values[i]) if i in values else None)
+            if numbers:
+                fixed["numbers"] = F.count(values[i]) if i in values else F.lit(0)
             fixed_exprs += [expr.alias(f"{stat}_{i}") for stat, expr in fixed.items()]
             text_exprs += [expr.alias(f"{stat}_{i}") for stat, expr in text.items()]
         aggregates.append(prepared.agg(*fixed_exprs))
@@ -127,10 +131,10 @@ def _cells(positional: DataFrame, batch: int | None = None) -> dict[str, str | N
             aggregates.append(positional.agg(*text_exprs))
     cells = _collect_cells(aggregates)
     means = {i: float(cells[f"mean_{i}"]) for i in values if cells[f"mean_{i}"] is not None}
-    deviations = [
-        F.stddev_samp(F.col(values[i]).cast("double") - F.lit(mean if math.isfinite(mean) else 0.0)).alias(f"stddev_{i}")
-        for i, mean in means.items()
-    ]
+    from_mean = {i: F.col(values[i]).cast("double") - F.lit(mean if math.isfinite(mean) else 0.0) for i, mean in means.items()}
+    deviations = [F.stddev_samp(c).alias(f"stddev_{i}") for i, c in from_mean.items()]
+    if numbers:
+        deviations += [F.avg(c).alias(f"offset_{i}") for i, c in from_mean.items() if math.isfinite(means[i])]
     second = [prepared.agg(*deviations[at : at + batch]) for at in range(0, len(deviations), batch)]
     return dict.fromkeys((f"stddev_{i}" for i in range(len(fields)))) | cells | _collect_cells(second)
 
@@ -150,6 +154,58 @@ def profile_with_row_count(df: DataFrame, columns: Sequence[str] | None = None,
     return int(cells[ROWS]), rows, schema
 
 
+def mergeable_profile(df: DataFrame) -> DataFrame:
+    """One row a column, from which :func:`merged_profile` makes profiles of several tables
+    together: position, name, type, ``n`` values, ``numbers`` averaged, their ``mean``, its
+    ``offset`` (what rounding took from it) and ``stddev``, and the texts of the least and
+    the greatest value."""
+    positional, names = _positional(df, None, "")
+    cells = _cells(positional, numbers=True)
+    rows = []
+    for i, (name, kind) in enumerate(df.dtypes):
+        moments = [float(v) if (v := cells.get(f"{stat}_{i}")) is not None else None for stat in ("mean", "offset", "stddev")]
+        rows.append((i, name, kind, int(cells[f"count_{i}"]), int(cells[f"numbers_{i}"]), *moments, cells[f"min_{i}"], cells[f"max_{i}"]))
+    schema = "position int, name string, type string, n long, numbers long, mean double, offset double, stddev double, low string, high string"
+    return df.sparkSession.createDataFrame(rows, schema)
+
+
+def merged_profile(parts: DataFrame, label_col: str = "summary") -> DataFrame:
+    """The profile of all rows behind ``parts``, the rows of any number of
+    :func:`mergeable_profile` results, as if profiled at once.
+
+    Squared distances from the common mean add up from each part's own deviation and the
+    distance of its mean, so nothing is subtracted from a large sum.
+    """
+    column = Window.partitionBy("name")
+    # Means are taken from one of them, as large means with a small spread differ in few digits.
+    origin = F.min("mean").over(column)
+    parts = parts.withColumn("origin", origin).withColumn("mean", F.col("mean") - F.col("origin") + F.coalesce("offset", F.lit(0.0)))
+    centre = F.sum(F.col("mean") * F.col("numbers")).over(column) / F.nullif(F.sum("numbers").over(column), F.lit(0))
+    centred = parts.withColumn("centre", centre)
+    squares = F.coalesce(F.pow("stddev", F.lit(2)) * (F.col("numbers") - 1), F.lit(0.0)) + F.col("numbers") * F.pow(F.col("mean") - F.col("centre"), F.lit(2))
+    merged = None
+    for kind in sorted(r[0] for r in parts.select("type").distinct().collect()):
+        # Only values of the column's own type compare rightly.
+        low, high = (F.col(c) if kind == "string" else F.col(c).cast(kind) for c in ("low", "high")) if _has_order(kind) else (F.lit(None),) * 2
+        one = centred.where(F.col("type") == kind).groupBy("name").agg(
+            F.min("position").alias("position"),
+            F.sum("n").cast("string").alias("count"),
+            F.max(F.col("origin") + F.col("centre")).cast("string").alias("mean"),
+            F.when(F.sum("numbers") > 1, F.sqrt(F.sum(squares) / (F.sum("numbers") - 1))).cast("string").alias("stddev"),
+            F.min(low).cast("string").alias("min"),
+            F.max(high).cast("string").alias("max"),
+        )
+        merged = one if merged is None else merged.unionAll(one)
+    columns = merged.orderBy("position", "name").collect()
+    rows = [(stat, *[c[stat] for c in columns]) for stat in STATISTICS]
+    schema = StructType([StructField(c, StringType()) for c in (label_col, *[c["name"] for c in columns])])
+    return parts.sparkSession.createDataFrame(rows, schema)
+
+
+def _has_order(kind: str) -> bool:
+    return not kind.startswith(("array", "map", "struct", "binary"))
+
+
 def describe_columns(df: DataFrame, columns: Sequence[str] | None = None, label_col: str = "summary") -> DataFrame:
     """The five-row profile of ``df``: ``label_col`` then one text column per column.
 

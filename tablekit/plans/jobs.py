@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablekit.operators.profile import profile_with_row_count
+from tablekit.operators.profile import mergeable_profile, merged_profile, profile_with_row_count
 from tablekit.operators.rows import replicate
 from tablekit.plans.arguments import parse_flag, parse_times, reason_column, request_reason
 from tablekit.sources.csv import csv_scan
@@ -29,6 +29,7 @@ from tablekit.sources.sinks import (
     check_partition_values,
     overwrite_table,
     parse_partition_spec,
+    replace_partitions,
     write_partitioned,
     write_partitioned_all,
 )
@@ -69,6 +70,17 @@ def load_csv_to_table(spark: SparkSession, input_path: str, table: str, times: i
         overwrite_table(copies, table)
 
 
+def update_profile(spark: SparkSession, delivered: DataFrame, run: str, parts_table: str, output_table: str) -> None:
+    """Bring the profile of a growing table up to date with the rows ``delivered`` in ``run``.
+
+    Only these rows are read. A few numbers a column are kept for every run in
+    ``parts_table``, from which ``output_table``, the profile of all rows so far, is written
+    anew. Runs may be cut anywhere, and repeating one replaces what it wrote before.
+    """
+    replace_partitions(mergeable_profile(delivered).withColumn("run", F.lit(run)), parts_table, "run")
+    overwrite_table(merged_profile(spark.table(parts_table)), output_table)
+
+
 def profile_table(spark: SparkSession, input_table: str, output_table: str) -> int:
     """Profile every column of ``input_table`` into ``output_table`` (replacing it) and
     return the input's row count. Another spelling of the input's name is refused as the

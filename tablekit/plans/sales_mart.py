@@ -14,27 +14,18 @@ from pyspark.sql import functions as F
 from tablekit.operators.packed import valid_items
 from tablekit.operators.versions import latest_versions
 from tablekit.session import checkpoint_root
-from tablekit.sources.sinks import jvm_trimmed, overwrite_partitions
+from tablekit.sources.sinks import jvm_trimmed, replace_partitions
 
 RUN = "_run"
 
 
-def _save(rows: DataFrame, table: str, partition: str) -> None:
-    """Replace the partitions of ``table`` that ``rows`` holds, making the table if need be."""
-    rows = rows.hint("rebalance", F.col(partition))
-    if rows.sparkSession.catalog.tableExists(table):
-        overwrite_partitions(rows, table)
-    else:
-        rows.write.partitionBy(partition).saveAsTable(table)
-
-
 def refresh_sales(spark: SparkSession, delivered: DataFrame, run: str, accounts: DataFrame, history: str, mart: str) -> None:
     """Take the rows ``delivered`` in ``run`` into ``history`` and bring ``mart`` up to date.
 
     Runs may come in any order and cut the deliveries anywhere; repeating one changes
     nothing. ``accounts`` gives each account's region, trimmed and in lower case.
     """
-    _save(latest_versions(delivered).withColumn(RUN, F.lit(run)), history, RUN)
+    replace_partitions(latest_versions(delivered).withColumn(RUN, F.lit(run)), history, RUN)
     checkpoint_root(spark)
     versions = spark.table(history)
     day = F.to_date("event_time")
@@ -58,7 +49,7 @@ def refresh_sales(spark: SparkSession, delivered: DataFrame, run: str, accounts:
     )
     # A row without items for each day replaces days that have no sales left.
     marks = touched.selectExpr("cast(null as string) region", "cast(null as string) product", "day", "0L n_items", "0D total")
-    _save(sales.unionByName(marks), mart, "day")
+    replace_partitions(sales.unionByName(marks), mart, "day")
 
 
 def sales(spark: SparkSession, mart: str) -> DataFrame:

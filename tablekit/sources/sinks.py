@@ -75,6 +75,15 @@ def overwrite_partitions(df: DataFrame, table: str) -> None:
         df.select(*[F.col(quote(c)) for c in columns]).write.mode("overwrite").insertInto(table)
 
 
+def replace_partitions(rows: DataFrame, table: str, partition: str) -> None:
+    """Replace the partitions of ``table`` that ``rows`` holds, making the table if need be."""
+    rows = rows.hint("rebalance", F.col(quote(partition)))
+    if rows.sparkSession.catalog.tableExists(table):
+        overwrite_partitions(rows, table)
+    else:
+        rows.write.partitionBy(partition).saveAsTable(table)
+
+
 def overwrite_table(df: DataFrame, table: str) -> None:
     """Create ``table`` from ``df`` or wholly replace it (unpartitioned)."""
     df.write.mode("overwrite").saveAsTable(table)

@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablekit.operators import profile
+from tablekit.operators.profile import describe_columns, mergeable_profile, merged_profile
 from tablekit.plans import catalog
+from tablekit.plans.jobs import update_profile
+from tablekit.session import fresh_table_name
+from tablekit.sources.tables import read_named, table_scan
 
 
 def as_dict(df):
@@ -167,3 +173,24 @@ def test_wide_integers_and_late_first_values(spark):
     ids = spark.range(0, 5000, numPartitions=1).select(F.when(F.col("id") >= 2000, F.col("id") + 10**10).alias("x"))
     exact = math.sqrt(sum((i - 1499.5) ** 2 for i in range(3000)) / 2999)
     assert float(as_dict(profile.describe_columns(ids))["stddev"]["x"]) == pytest.approx(exact, rel=1e-12)
+
+
+@pytest.mark.parametrize("name, cuts", [("basket_lines", [0.2]), ("accounts", [1e-9, 1.0])])
+def test_profiles_merge(spark, odd, name, cuts):
+    df = read_named(spark, odd, name)
+    more = {"ids": F.lit(10**15) + F.xxhash64(df.columns[0]) % 7, "list": F.array(F.lit(1)), "sure": F.lit(True), "none": F.lit(None).cast("int")}
+    whole = df.withColumns(more)
+    merged = merged_profile(reduce(DataFrame.unionAll, [mergeable_profile(part) for part in whole.randomSplit([*cuts, 0.3], 7)]))
+    expected = describe_columns(whole)
+    assert merged.columns == expected.columns
+    for got, want in zip(merged.collect(), expected.collect()):
+        for a, b, column in zip(got, want, merged.columns):
+            assert close(a, b), (got[0], column, a, b)
+
+
+def test_a_growing_profile(spark):
+    parts, output = fresh_table_name("t_parts"), fresh_table_name("t_growing")
+    days = [spark.createDataFrame(rows, "n long, s string") for rows in ([(1, "9"), (2, None)], [(9, "10"), (None, "b")])]
+    for day, rows in [(0, days[0]), (1, days[0]), (1, days[1]), (0, days[0])]:
+        update_profile(spark, rows, f"day {day}", parts, output)
+    assert as_dict(table_scan(spark, output)) == as_dict(describe_columns(days[0].union(days[1])))
