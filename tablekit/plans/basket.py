@@ -13,9 +13,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.operators import buying, packed, profile, rows, sketches, versions
+from tablekit.operators import buying, levels, packed, profile, rows, sketches, statements, versions
 from tablekit.plans.merge import merge_latest, read_merged
 from tablekit.session import fresh_table_name
+from tablekit.sources.clustering import files_by_lookup, save_clustered
 from tablekit.sources.sinks import overwrite_table, write_partitioned
 from tablekit.sources.tables import read_named, table_scan
 
@@ -260,3 +261,29 @@ def basket_upsert(spark: SparkSession, tables_dir: str, table: str | None = None
     merge_latest(spark, records, table)
     merge_latest(spark, records, table)
     return read_merged(spark, table)
+
+
+# --- accounts and products over time ----------------------------------------------------
+
+def running_account_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each account's purchases in order, with the total so far."""
+    return statements.account_statements(basket_lines(spark, tables_dir))
+
+
+def monthly_sales_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's sales as they were known at the end of every later month."""
+    return statements.sales_revisions(basket_lines(spark, tables_dir))
+
+
+def demand_change_points(spark: SparkSession, tables_dir: str, start: date = date(2026, 1, 1),
+                         end: date = date(2026, 6, 30)) -> DataFrame:
+    """The levels of every product's daily demand between two days."""
+    return levels.demand_levels(basket_lines(spark, tables_dir), start, end)
+
+
+def clustered_layout(spark: SparkSession, tables_dir: str, table: str | None = None, files: int = 64) -> DataFrame:
+    """Save the delivered rows clustered by account and basket time, and count the files
+    that a lookup of each account and each day reads."""
+    table = table or fresh_table_name("basket_clustered")
+    save_clustered(basket_lines(spark, tables_dir), table, "account_id", "event_time", files)
+    return files_by_lookup(spark, table, {"account_id": "long", "event_time": "date"})

@@ -308,3 +308,32 @@ SELECT p.product, p.other, n_both, n_both / s.n AS confidence, (n_both / s.n) /
 FROM pairs p JOIN single s ON s.product = p.product JOIN single o ON o.product = p.other, total
 WHERE 200 * n_both >= total.n
 """
+
+RUNNING_ACCOUNT_TOTALS_SQL = LATEST_ITEMS_CTE.rstrip() + """,
+lines AS (
+    SELECT account_id, event_time, record_id, coalesce(sum(amount) FILTER (isfinite(amount)), 0) AS amount
+    FROM (SELECT DISTINCT ON (record_id) account_id, event_time, record_id FROM basket_lines
+          ORDER BY record_id, received_at DESC, line DESC NULLS LAST, source_file DESC, account_id DESC NULLS LAST, event_time DESC NULLS LAST)
+    LEFT JOIN (SELECT record_id, amount FROM valid) USING (record_id)
+    WHERE account_id IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL
+)
+SELECT *, sum(amount) OVER (PARTITION BY account_id ORDER BY event_time, record_id) AS running_total FROM lines
+"""
+
+MONTHLY_SALES_REVISIONS_SQL = """
+WITH months AS (SELECT DISTINCT date_trunc('month', received_at)::DATE AS known_month FROM basket_lines),
+known AS (
+    SELECT * FROM months JOIN basket_lines ON received_at < known_month + INTERVAL 1 MONTH
+    QUALIFY row_number() OVER (PARTITION BY known_month, record_id ORDER BY received_at DESC, line DESC NULLS LAST,
+        source_file DESC, account_id DESC NULLS LAST, event_time DESC NULLS LAST) = 1
+),
+amounts AS (
+    SELECT known_month, date_trunc('month', event_time)::DATE AS sales_month, record_id,
+           list_filter(list_transform(string_split(coalesce(line, ''), '|'), lambda i:
+               CASE WHEN regexp_full_match(string_split(i, ',')[3], '[\\x00-\\x20]*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?[\\x00-\\x20]*')
+                    THEN CAST(trim(string_split(i, ',')[3]) AS DOUBLE) END), lambda a: a IS NOT NULL) AS found
+    FROM known
+)
+SELECT known_month, sales_month, count(*)::BIGINT AS n_records, sum(len(found))::BIGINT AS n_items, coalesce(sum(list_sum(found)), 0) AS total
+FROM amounts GROUP BY ALL
+"""

@@ -36,6 +36,8 @@ CASES = [
     (basket.bad_item_quarantine, basket_sql.BAD_ITEM_QUARANTINE_SQL),
     (basket.items_by_day_table, basket_sql.ITEMS_BY_DAY_TABLE_SQL),
     (basket.packed_array_table, basket_sql.PACKED_ARRAY_TABLE_SQL),
+    (basket.running_account_totals, basket_sql.RUNNING_ACCOUNT_TOTALS_SQL),
+    (basket.monthly_sales_revisions, basket_sql.MONTHLY_SALES_REVISIONS_SQL),
 ]
 
 
