@@ -245,7 +245,7 @@ def _split(text: str) -> list[str]:
 
 
 @cache
-def _vocabulary(lines: str) -> Vocabulary:
+def vocabulary(lines: str) -> Vocabulary:
     """Made once in every Python worker."""
     return Vocabulary(lines)
 
@@ -269,13 +269,13 @@ def encode_texts(docs: DataFrame, ranks: Broadcast, decoded: bool = False) -> Da
     names = [*docs.columns, "ids", *["decoded"] * decoded]
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = _vocabulary(ranks.value)
+        known = vocabulary(ranks.value)
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(at, ROWS_AT_ONCE)
-                found = [list(vocabulary.encode(part.column("text").to_pylist()))]
+                found = [list(known.encode(part.column("text").to_pylist()))]
                 if decoded:
-                    found.append([vocabulary.decode(ids) for ids in found[0]])
+                    found.append([known.decode(ids) for ids in found[0]])
                 yield pa.RecordBatch.from_arrays([*part.columns, *[pa.array(c, pa.binary()) for c in found]], names)
 
     added = [T.StructField(c, T.BinaryType()) for c in names[len(docs.columns) :]]
@@ -288,8 +288,8 @@ def decode(ids: Column, ranks: Broadcast) -> Column:
 
     @F.pandas_udf("binary")
     def letters(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        vocabulary = _vocabulary(ranks.value)
+        known = vocabulary(ranks.value)
         for batch in batches:
-            yield pd.Series([vocabulary.decode(own) for own in batch], dtype=object)
+            yield pd.Series([known.decode(own) for own in batch], dtype=object)
 
     return letters(ids)

@@ -61,13 +61,11 @@ def _difference(text: str | None, good, bad) -> float:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", per_class: int = 3000) -> QualityModel:
-    """Fit on up to ``per_class`` labelled documents of each class, one block-sized window
-    of each; a quarter of them sets the logistic curve. Without labels of both classes
-    nothing can be told apart, and every text gets the known class's score (1 if none)."""
-    text = F.coalesce(F.col("text"), F.lit(""))
-    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length(text) - BLOCK + 1, F.lit(1))) + 1
-    window = F.substring(text, start.cast("int"), F.lit(BLOCK)).alias("text")
-    sample = labelled_sample(docs, labels, label, per_class).select(window, "label")
+    """Fit on the whole texts of up to ``per_class`` labelled documents of each class; a
+    quarter of them sets the logistic curve. Without labels of both classes nothing can be
+    told apart, and every text gets the known class's score (1 if none). Copies of a text
+    count as often as they are labelled; an empty table is one without labels."""
+    sample = labelled_sample(docs, labels, label, per_class).select(F.coalesce("text", F.lit("")).alias("text"), "label")
     # Ids that many documents share cannot make the sample larger than stated.
     found = sample.orderBy(F.xxhash64("text"), "text").limit(2 * per_class).collect()
     rows = [(r["text"].encode("utf-8", "replace"), r["label"]) for r in found]
@@ -101,7 +99,8 @@ def _logistic(x: np.ndarray, y: np.ndarray, rounds: int = 50) -> tuple[float, fl
 
 def quality_score(text: Column, model: QualityModel) -> Column:
     """The chance (0 to 1) that the whole of ``text`` is good. NULL, empty and blank texts
-    compress alike with both dictionaries and get the curve's value at no difference."""
+    compress alike with both dictionaries and get the curve's value at no difference. Rows
+    are scored apart, so repeated ones score alike and an empty table gives no scores."""
 
     @pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:

@@ -48,14 +48,15 @@ LIMITS = {"article", "body", "div", "dl", "html", "main", "ol", "section", "tabl
 
 
 class _Node:
-    __slots__ = ("name", "parent", "children", "dropped", "named", "words", "weight", "chars", "link_chars", "tags", "link_tags", "density", "sum")
+    __slots__ = ("name", "parent", "children", "dropped", "named", "clear", "words", "weight", "chars", "link_chars", "tags", "link_tags", "density", "sum")
 
     def __init__(self, name: str, parent: _Node | None):
         self.name, self.parent = name, parent
         self.children: list[_Node | str] = []
         # dropped: furniture by its element or role; named: only by its class or id, which
         # have these words of FURNITURE.
-        self.dropped = self.named = False
+        # clear: neither this node nor any above it is named any more.
+        self.dropped = self.named = self.clear = False
         self.words: set[str] = set()
 
     def above(self):
@@ -77,14 +78,33 @@ class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.at = _Node("#page", None)
+        # The open elements, and for each name the places in that list that have it, so that
+        # many elements left open cost no walk up the tree.
+        self.open = [self.root]
+        self.places: dict[str, list[int]] = {}
+        self.limits = [0]
+
+    def _last(self, name: str) -> int:
+        return self.places[name][-1] if self.places.get(name) else -1
+
+    def _close(self, place: int) -> None:
+        """Close the open element at ``place`` and all that were opened in it."""
+        while len(self.open) > place:
+            name = self.open.pop().name
+            self.places[name].pop()
+            if name in LIMITS:
+                self.limits.pop()
+        self.at = self.open[-1]
+
+    def parse_marked_section(self, i, report=1):
+        """Declarations such as <![if IE]> are comments up to the next >, as in browsers."""
+        return self.parse_bogus_comment(i, 0)
 
     def handle_starttag(self, tag, attrs):
         closed = CLOSED_BY.get(tag, set()) | ({"p"} if tag in BLOCKS else set())
-        node = self.at
-        while node.parent and node.name not in closed and node.name not in LIMITS:
-            node = node.parent
-        if node.name in closed:
-            self.at = node.parent
+        nearest = max(map(self._last, closed), default=-1)
+        if nearest > self.limits[-1]:
+            self._close(nearest)
         child, attributes = _Node(tag, self.at), dict(attrs)
         child.dropped = (
             tag in DROPPED
@@ -92,27 +112,30 @@ class _TreeBuilder(HTMLParser):
             or "hidden" in attributes
             or attributes.get("aria-hidden") == "true"
             # An article's own header holds its headline.
-            or (tag == "header" and not any(n.name in ("article", "main") for n in child.above()))
+            or (tag == "header" and max(self._last("article"), self._last("main")) < 0)
         )
         if tag not in ("html", "body", "main", "article"):
             child.words = _furniture_words(attributes)
             child.named = bool(child.words)
         if tag in ("main", "h1"):  # a layout "with-sidebar" around the article is no sidebar
             for node in child.above():
-                node.named, node.words = False, set()
+                if node.clear:
+                    break
+                node.named, node.words, node.clear = False, set(), True
         self.at.children.append(child)
         if tag not in VOID:
             self.at = child
+            self.places.setdefault(tag, []).append(len(self.open))
+            if tag in LIMITS:
+                self.limits.append(len(self.open))
+            self.open.append(child)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
-        node = self.at
-        while node.parent and node.name != tag:
-            node = node.parent
-        if node.parent:
-            self.at = node.parent
+        if self._last(tag) > 0:
+            self._close(self._last(tag))
 
     def handle_data(self, data):
         self.at.children.append(data)

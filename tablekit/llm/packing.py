@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablekit.llm import byte_pairs
 from tablekit.llm.common import cut_lineage
 
 # How the vocabulary's tokenizer cuts text before merging bytes.
@@ -37,6 +38,17 @@ def _encoder(ranks: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={SPECIAL: len(merges)})
 
 
+def _ids(text: str, lines: str) -> np.ndarray:
+    """The tokens of a whole text. The tokenizer's pattern fails on very long white space;
+    such texts are encoded by :mod:`tablekit.llm.byte_pairs`, with the same ids."""
+    try:
+        return _encoder(lines).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        special = np.array([_encoder(lines).encode_single_token(SPECIAL)], "<u4")
+        parts = [np.frombuffer(ids, "<u4") for ids in byte_pairs.vocabulary(lines).encode(text.split(SPECIAL))]
+        return np.concatenate([parts[0], *[x for part in parts[1:] for x in (special, part)]])
+
+
 def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = CAPACITY, end: int = 0, keep_ids: bool = True) -> DataFrame:
     """``docs`` (doc_id, text) to pieces of at most ``capacity`` tokens: doc_id, piece,
     start, length, ids_crc32 (over little-endian unsigned 32-bit ids) and, with
@@ -57,7 +69,7 @@ def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = CAPACITY, end
             for at in range(0, len(batch), ROWS_AT_ONCE):
                 part, rows = batch.iloc[at : at + ROWS_AT_ONCE], []
                 for doc_id, text in zip(part["doc_id"], part["text"]):
-                    ids = np.append(encoder.encode_to_numpy(text or "", allowed_special="all"), end).astype("<u4")
+                    ids = np.append(_ids(text or "", vocabulary.value), end).astype("<u4")
                     n = len(ids)
                     first = n % capacity or capacity
                     starts = [0, *range(first, n, capacity)]

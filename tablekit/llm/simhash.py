@@ -119,12 +119,26 @@ def near_links(values: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]
     return np.concatenate(starts or empty), np.concatenate(ends or empty)
 
 
+def split_links(values: np.ndarray, radius: int, leaf: int) -> tuple[np.ndarray, np.ndarray]:
+    """As :func:`near_links`, for shards of any size: a large one is split by a tree of its
+    own first, so that the work stays nearly in proportion."""
+    tree = grow_tree(values, leaf, radius) if len(values) > 4 * leaf else []
+    if not tree:
+        return near_links(values, radius)
+    rows, parts = shards_of(values, tree, radius)
+    order = np.argsort(parts, kind="stable")
+    cuts = np.flatnonzero(np.diff(parts[order])) + 1
+    links = [near_links(values[own], radius) for own in np.split(rows[order], cuts)]
+    return np.concatenate([a for a, _ in links]), np.concatenate([b for _, b in links])
+
+
 def similar_fingerprints(prints: DataFrame, radius: int = 2, leaf: int = 4096, sample: int = 50_000) -> DataFrame:
     """``prints`` (fp: distinct fingerprints) to links (a, b) that connect all pairs within
     ``radius`` bits.
 
     The tree is grown on up to ``sample`` fingerprints chosen by hash, scaled so that a
-    shard holds about ``leaf`` of all; every fingerprint is then placed and searched.
+    shard holds about ``leaf`` of all; every fingerprint is then placed and searched. Where
+    the sample is too small for that, the shards' own tasks split them further.
     """
     total = prints.count()
     picked = np.array(
@@ -139,7 +153,7 @@ def similar_fingerprints(prints: DataFrame, radius: int = 2, leaf: int = 4096, s
             yield pd.DataFrame({"shard": shards, "fp": values[rows].view(np.int64)})
 
     def search(shard: pd.DataFrame) -> pd.DataFrame:
-        a, b = near_links(shard["fp"].to_numpy(np.int64).view(np.uint64), radius)
+        a, b = split_links(shard["fp"].to_numpy(np.int64).view(np.uint64), radius, leaf)
         return pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64)})
 
     return prints.select("fp").mapInPandas(place, "shard long, fp long").groupBy("shard").applyInPandas(search, "a long, b long")
@@ -171,9 +185,13 @@ def _groups(prints: DataFrame, radius: int) -> DataFrame:
 def keep_one_of_each(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
     """``docs`` with one document left of each component: the one with its smallest
     doc_id. All columns stay as they are."""
-    columns = docs.columns
-    marked = docs.withColumn("__fp", fingerprint(F.col("text"), shingle))
-    groups = _groups(cut_lineage(marked.select("doc_id", F.col("__fp").alias("fp"))), radius)
-    groups = groups.toDF("__fp", "__group", "__least")
-    first = marked.join(groups, "__fp").where(F.col("doc_id").eqNullSafe(F.col("__least")))
-    return first.dropDuplicates(["__group"]).select(*[F.col(f"`{c}`") for c in columns])
+    # Rows are chosen by the hashes of id and text, and texts joined by these, so that the
+    # copies of one text, however many, never meet in one task.
+    keys = {f"__key{i}": F.xxhash64(F.lit(i), F.col("doc_id").isNull(), "doc_id", "text") for i in (0, 1)}
+    prints = cut_lineage(docs.select("doc_id", *[k.alias(c) for c, k in keys.items()], fingerprint(F.col("text"), shingle).alias("fp")))
+    least = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", *keys)).alias("least")
+    groups = _groups(prints, radius).select("fp", "group_fp")
+    chosen = prints.groupBy("fp").agg(least).join(groups, "fp").groupBy("group_fp").agg(F.min("least").alias("least"))
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    kept = docs.withColumns(keys).join(chosen.select(*[f"least.{c}" for c in keys]), [*keys], "left_semi")
+    return kept.dropDuplicates([*keys]).select(*columns)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import time
 
 import numpy as np
 import pytest
@@ -55,6 +56,18 @@ def test_odd_pages(spark):
     assert [r["t"] for r in got.orderBy("i").collect()] == ["", "", "plain <text>", "", "deep", "a b\nc d"]
 
 
+def test_odd_declarations_are_comments():
+    pages = ["<p>a<![foo[x]]>b</p>", "<p>a<![if IE]>b<![endif]>c", "<![CDATA[x]]>y"]
+    assert [html_text.main_text_of(p) for p in pages] == ["ab", "abc", "y"]
+
+
+def test_many_open_elements_take_no_longer_each():
+    start = time.perf_counter()
+    assert html_text.main_text_of("<body>" + "<font>x" * 100_000) == "x" * 100_000
+    html_text.main_text_of("<body>" + "<h1>x" * 50_000)
+    assert time.perf_counter() - start < 30
+
+
 def brute(rows, k):
     whole = [(i, [math.floor(1024 * x) for x in v]) for i, v in rows if v is not None and all(x is not None and math.isfinite(x) for x in v)]
     found = []
