@@ -50,36 +50,40 @@ def _arcs(word: str, pieces) -> list[tuple[int, int, str]]:
     ]
 
 
-def _expected(words: dict[str, int], known: set[str], chances: dict[str, float]) -> dict[str, float]:
-    """How often each piece is used, over all segmentations by their probability."""
+def _expected(words: list[tuple[list[tuple[int, int, str]], int]], chances: dict[str, float]) -> dict[str, float]:
+    """How often each piece is used in words, given as (arcs, times), over all
+    segmentations by their probability."""
     used: dict[str, float] = defaultdict(float)
-    for word, times in words.items():
-        arcs = _arcs(START + word, known)
-        ahead, behind = [1.0] + [0.0] * (len(word) + 1), [0.0] * (len(word) + 1) + [1.0]
-        for start, end, piece in arcs:
-            ahead[end] += ahead[start] * chances.get(piece, UNKNOWN)
-        for start, end, piece in sorted(arcs, key=lambda a: -a[0]):
-            behind[start] += behind[end] * chances.get(piece, UNKNOWN)
-        for start, end, piece in arcs:
-            used[piece] += times * ahead[start] * chances.get(piece, UNKNOWN) * behind[end] / ahead[-1]
+    for arcs, times in words:
+        end_of_word = arcs[-1][1]
+        ahead, behind = [1.0] + [0.0] * end_of_word, [0.0] * end_of_word + [1.0]
+        weights = [chances.get(piece, UNKNOWN) for _, _, piece in arcs]
+        for (start, end, _), weight in zip(arcs, weights):
+            ahead[end] += ahead[start] * weight
+        # Arcs come by end, so each one's end is complete before its start is needed.
+        for (start, end, piece), weight in zip(reversed(arcs), reversed(weights)):
+            behind[start] += behind[end] * weight
+        share = times / ahead[-1]
+        for (start, end, piece), weight in zip(arcs, weights):
+            used[piece] += share * ahead[start] * weight * behind[end]
     return used
 
 
 def fit_languages(
-    docs: DataFrame, vocabulary_file: str, docs_each: int = 500, words_each: int = 4000, rounds: int = 3
+    docs: DataFrame, vocabulary_file: str, docs_each: int = 500, rounds: int = 3
 ) -> LanguageModel:
     """Learn from ``docs`` (text, lang), leaving out NULL languages.
 
     The first ``docs_each`` distinct texts with letters of each language, in hash order,
-    are read, and the ``words_each`` commonest words of each language set its piece
-    probabilities by expectation maximisation. Both bound what reaches the driver.
+    are read, and all their words set its piece probabilities by expectation maximisation.
+    Repeated rows count once; an empty table gives a model without languages.
     """
     docs = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     docs = docs.select("lang", "text", F.xxhash64("text", F.lit(3)).alias("hash"))
 
-    def first(rows: DataFrame, most: int, *order: Column | str) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
-        return rows.withColumn("place", place).where(F.col("place") <= most).drop("place")
+    def first(rows: DataFrame, *key: Column | str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("lang", *key).orderBy("hash"))
+        return rows.withColumn("place", place).where(F.col("place") <= docs_each).drop("place")
 
     def count(batches):
         seen = set()  # copies of a text count once
@@ -91,21 +95,21 @@ def fit_languages(
                     found += [(lang, number, *word) for word in Counter(LETTERS.findall(text.lower())).items()]
             yield pd.DataFrame(found, columns=["lang", "hash", "word", "n"])
 
-    chosen = first(docs.select("lang", "hash").distinct(), docs_each, "hash")
+    # In parts first, so that no task gets the candidates of a whole language.
+    chosen = first(first(docs.select("lang", "hash").distinct(), F.shiftright("hash", 8) % 64))
     counted = docs.join(F.broadcast(chosen), ["lang", "hash"]).select("lang", "text", "hash")
     counted = counted.mapInPandas(count, "lang string, hash long, word string, n long").distinct()
-    words = counted.groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    top = first(words, words_each, F.desc("n"), "word").collect()
+    top = counted.groupBy("lang", "word").agg(F.sum("n").alias("n")).orderBy("lang", "word").collect()
     if not top:
         return LanguageModel((), {})
     known = vocabulary(vocabulary_file)
     languages = tuple(sorted({r["lang"] for r in top}))
     tables = []
     for lang in languages:
-        own = {r["word"]: r["n"] for r in top if r["lang"] == lang}
+        own = [(_arcs(START + r["word"], known), r["n"]) for r in top if r["lang"] == lang]
         chances = dict.fromkeys(known, 1 / len(known))
         for _ in range(rounds):
-            used = _expected(own, known, chances)
+            used = _expected(own, chances)
             total = sum(used.values()) + 0.01 * len(known)
             chances = {p: (used.get(p, 0.0) + 0.01) / total for p in known | used.keys()}
         tables.append(chances)
