@@ -79,7 +79,9 @@ def bought_together(records: DataFrame, one_in: int = 200) -> DataFrame:
     ]
     pairs = both.select("n_both", F.explode(F.array(*orders)).alias("pair")).select("n_both", "pair.*")
     confidence = F.col("n_both") / F.col("n")
-    return pairs.select("product", "other", "n_both", confidence.alias("confidence"), (confidence * n / F.col("n_other")).alias("lift"))
+    # The same whole numbers in both orders of a pair, and so the same lift.
+    lift = F.col("n_both") * n / (F.col("n") * F.col("n_other"))
+    return pairs.select("product", "other", "n_both", confidence.alias("confidence"), lift.alias("lift"))
 
 
 def demand_forecast(records: DataFrame, start: date, days: int = 28, learn_days: int = 56) -> DataFrame:

@@ -39,7 +39,12 @@ def compact_partitions(spark: SparkSession, table: str, partition: str, file_byt
     merged = placed.where("__many").checkpoint()
     if n_new := merged.select(quote(partition), "__file").distinct().count():
         plan = merged.select(F.col("path").alias("__path"), "__file")
-        rows = spark.table(table).withColumn("__path", F.col("_metadata.file_path")).join(plan, "__path")
+        # Named partition values keep the others out of the scan.
+        values = [r[0] for r in merged.select(quote(partition)).distinct().collect()]
+        own_days = F.col(quote(partition)).isin([v for v in values if v is not None])
+        if None in values:
+            own_days = own_days | F.col(quote(partition)).isNull()
+        rows = spark.table(table).where(own_days).withColumn("__path", F.col("_metadata.file_path")).join(plan, "__path")
         # One task writes each new file, as all of its rows share a partition value and number.
         overwrite_partitions(rows.repartition(n_new, F.col(quote(partition)), F.col("__file")), table)
         spark.catalog.refreshTable(table)

@@ -1,8 +1,9 @@
 """Totals per account as a sum of changes, so that a correction takes back exactly what the
 version before it had added.
 
-Amounts are added up as decimals where they fit, and NaN and infinite ones are counted, as
-neither rounding nor NaN could be taken back from a sum of doubles.
+Amounts are added up as decimals, and NaN and infinite ones are counted, as neither rounding
+nor NaN could be taken back from a sum of doubles. Amounts that fit no common decimal are
+added up apart by their size, in units of that size.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from tablekit.functions.packed import items_of, valid_amounts
 from tablekit.operators.versions import BASKET_VERSION_ORDER
 
 _EXACT = "decimal(28,10)"
+# Units for other amounts. Being constants, they give an amount the same decimal each time.
+_UNITS = [float(f"1e{9 * k}") for k in range(-32, 35)]
 _SUMS = ("n_records", "n_items", "exact", "inexact", "n_nan", "n_plus", "n_minus")
 
 
@@ -45,14 +48,21 @@ def total_changes(batch: DataFrame, earlier: DataFrame) -> DataFrame:
     }
     sums = {name: F.sum(F.when(held, sign).otherwise(0)) for name, held in parts.items()}
     sums["exact"] = F.coalesce(F.sum(F.when(fits, F.when(sign > 0, exact).otherwise(-exact))), F.lit(0)).cast("decimal(38,10)")
-    sums["inexact"] = F.coalesce(F.sum(F.when(finite & ~fits, sign * amount)), F.lit(0.0))
-    return items.groupBy("account_id").agg(*[sums[name].alias(name) for name in _SUMS])
+    units = F.array(*[F.lit(u) for u in _UNITS])
+    size = F.greatest(F.size(F.filter(units, lambda u: u <= F.abs(amount))) - 1, F.lit(0))
+    items = items.withColumn("size", F.when(finite & ~fits, size))
+    scaled = (amount / F.get(units, F.col("size"))).cast("decimal(28,18)")
+    sums["inexact"] = F.coalesce(F.sum(F.when(sign > 0, scaled).otherwise(-scaled)), F.lit(0)).cast("decimal(38,18)")
+    return items.groupBy("account_id", "size").agg(*[sums[name].alias(name) for name in _SUMS])
 
 
 def current_totals(changes: DataFrame) -> DataFrame:
     """The totals per account that all ``changes`` add up to: n_records, n_items and total
     (0 without items, NaN if one is NaN). Accounts without a record have no row."""
-    summed = changes.groupBy("account_id").agg(*[F.sum(name).alias(name) for name in _SUMS]).where("n_records > 0")
+    by_size = changes.groupBy("account_id", "size").agg(*[F.sum(name).alias(name) for name in _SUMS])
+    unit = F.get(F.array(*[F.lit(u) for u in _UNITS]), F.coalesce("size", F.lit(0)))
+    in_full = by_size.withColumn("inexact", F.when(F.col("inexact") == 0, 0.0).otherwise(F.col("inexact").cast("double") * unit))
+    summed = in_full.groupBy("account_id").agg(*[F.sum(name).alias(name) for name in _SUMS]).where("n_records > 0")
     total = (
         F.when((F.col("n_nan") > 0) | ((F.col("n_plus") > 0) & (F.col("n_minus") > 0)), F.lit(float("nan")))
         .when(F.col("n_plus") > 0, F.lit(float("inf")))

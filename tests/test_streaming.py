@@ -123,6 +123,18 @@ def test_file_quality_equals_the_batch_report(spark, tables):
     assert_same_rows(read_appended(table_scan(spark, table)).collect(), packed.source_file_quality(lines).collect())
 
 
+def test_huge_amounts_are_taken_back_in_full(spark):
+    schema = "record_id int, account_id int, event_time timestamp, received_at int, source_file string, line string"
+    # Made up for this test: huge amounts that are corrected to 5.
+    rows = [(1, 7, None, 1, "f", "a,t,1e300"), (2, 7, None, 1, "f", "a,t,2e17"), (3, 8, None, 1, "f", "a,t,1.5e308|a,t,1.5e308|a,t,1e-300")]
+    first = spark.createDataFrame(rows, schema)
+    second = spark.createDataFrame([(1, 7, None, 2, "f", "a,t,5"), (3, 8, None, 2, "f", "a,t,5")], schema)
+    changes = total_changes(first, first.limit(0))
+    assert {r["account_id"]: r["total"] for r in current_totals(changes).collect()} == {7: 1e300, 8: float("inf")}
+    both = changes.unionAll(total_changes(second, first))
+    assert {tuple(r) for r in current_totals(both).collect()} == {(7, 2, 2, 2e17 + 5), (8, 1, 1, 5.0)}
+
+
 def test_corrections_leave_no_trace_in_account_totals(spark):
     schema = "record_id int, account_id int, event_time timestamp, received_at int, source_file string, line string"
     # Versions of four records, made up for this test: 1 loses a NaN and a huge amount, 2
