@@ -24,8 +24,9 @@ from pyspark.sql import types as T
 from tablekit.llm import byte_pairs
 from tablekit.llm.common import cut_lineage
 
-# How the vocabulary's tokenizer cuts text before merging bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How the vocabulary's tokenizer cuts text before merging bytes: the same pieces as
+# byte_pairs.SPLIT, written so that the pattern never has to go back over a word.
+SPLIT = r"""'(?:[stmd]|re|ve|ll)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 SPECIAL = "<|endoftext|>"
 CAPACITY = 2048
 ROWS_AT_ONCE = 500  # documents whose pieces a task holds before it passes them on
