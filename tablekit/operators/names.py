@@ -27,7 +27,9 @@ def name_matches(names: DataFrame, id_col: str, name_col: str, most: int = 2) ->
         shorter.append(F.array_distinct(F.flatten(F.transform(shorter[-1], _without_one))))
     hashes = F.array_distinct(F.transform(F.flatten(F.array(*shorter)), lambda text: F.xxhash64(text)))
     variants = rows.select("name").distinct().select("name", F.explode(hashes).alias("variant"))
-    other = variants.withColumnRenamed("name", "other")
+    # A name has some hundred variants, so they are far larger than the names, from whose size
+    # Spark would decide to broadcast them.
+    other = variants.withColumnRenamed("name", "other").hint("merge")
     close = (
         variants.join(other, "variant").where("name < other").select("name", "other").distinct()
         .withColumn("distance", F.levenshtein("name", "other", most)).where("distance >= 0")

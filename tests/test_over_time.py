@@ -47,6 +47,13 @@ def test_name_matches(spark):
     assert len(found) == len(expected) and {tuple(r) for r in found} == expected
 
 
+def test_name_variants_are_not_broadcast(spark, capsys):
+    few = spark.sql("SELECT * FROM VALUES (1, 'amber'), (2, 'ambr') AS t(i, name)")
+    names.name_matches(few, "i", "name").explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [variant" in plan and "BroadcastHashJoin [variant" not in plan
+
+
 def cheapest(demand: list[int], least: int) -> list[int]:
     """The best division by exact sums over all divisions."""
     days = len(demand)
