@@ -28,13 +28,13 @@ from pyspark.sql import functions as F
 # Longest context in words, and how often the learned texts must hold a context to test it.
 DEPTH = 2
 SEEN = 20
-# A context seen more often than this is dealt to several shards by its next words. It is
-# kept untested, and how many different words follow it is estimated in each shard.
+# A context seen more often than this is dealt to several shards by its next words. Their
+# sums meet again before it is tested, so this bounds the shards and changes no score.
 SPLIT = 1_000_000
 BLOCK_BYTES = 8_000_000
 
 ASKED = "block long, shard long, runs binary, sizes binary, nexts binary, counts binary, suffix binary"
-ANSWERED = "block long, length int, shard long, counts binary, kinds binary, tokens long, words long"
+ANSWERED = "block long, length int, shard long, counts binary, kinds binary, tokens long, words long, parts binary"
 
 
 def mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -43,13 +43,25 @@ def mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def run_of(keys: np.ndarray, part: np.ndarray, parts: np.ndarray) -> np.ndarray:
+    """The hash of a run: a context, or one part of a split context, which is odd."""
+    return mixed(keys, part) >> np.uint64(1) << np.uint64(1) | (parts > 1).astype(np.uint64)
+
+
+def is_kept(gained: np.ndarray, total: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    """Whether the code length that contexts save on the learned texts passes what their
+    parameters cost. ``gained`` sums c * log(c) over the counts c of the words after a context,
+    less their log chance after its suffix; ``total`` sums the counts."""
+    return gained - total * np.log(np.maximum(total, 1)) > 0.5 * kinds * np.log(total + 1)
+
+
 def cell(values: np.ndarray) -> bytes:
     """Numbers as a compressed binary cell. All first bytes stand together, then all second
     ones and so on, as small and sorted numbers then take little room."""
     return zstandard.compress(values.reshape(-1, 1).view(np.uint8).T.tobytes(), 1)
 
 
-def joined(cells: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+def joined(cells: pa.Array | pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of several cells in a row, and how many each cell has."""
     width = np.dtype(kind).itemsize
     found = [np.frombuffer(zstandard.decompress(c), np.uint8).reshape(width, -1).T for c in cells.to_pylist()]
@@ -99,13 +111,13 @@ class Pairs:
     """The different pairs of a context and its next word among ``places``, in the order of
     their runs. A run has the pairs of one context, or of one part of a split context."""
 
-    def __init__(self, places: Places, contexts: Contexts):
+    def __init__(self, places: Places, contexts: Contexts, split: int):
         self.places = np.flatnonzero(contexts.at >= 0)
         codes = contexts.at[self.places] * len(places.hashes) + places.token[self.places]
         codes, pair = np.unique(codes, return_inverse=True)
         context, token = np.divmod(codes, len(places.hashes))
-        parts = (contexts.seen // SPLIT + 1).astype(np.uint64)[context]
-        run = mixed(contexts.keys[context], (places.hashes[token] & np.uint64(0xFFFFFFFF)) % parts)
+        parts = (contexts.seen // split + 1).astype(np.uint64)[context]
+        run = run_of(contexts.keys[context], (places.hashes[token] & np.uint64(0xFFFFFFFF)) % parts, parts)
         order = np.argsort(run, kind="stable")
         position = np.empty_like(order)
         position[order] = np.arange(len(order))
@@ -118,22 +130,22 @@ class Pairs:
 
     def asked(self, length: int, block: int, shards: int, learned: np.ndarray, chance: np.ndarray) -> pa.Table:
         """A row for each shard: its runs, their pairs, how often the ``learned`` places hold
-        each pair, and the log chance of those places after the context's suffix."""
+        each pair, and the log chance of those places after the context's suffix. The shard
+        of the block's own number is always asked, as it also tells what all blocks need."""
         weight = learned[self.places].astype(float)
         counts = np.bincount(self.pair, weight, len(self.nexts)).astype(np.uint32)
         by_pair = np.bincount(self.pair, weight * np.log(chance[self.places]), len(self.nexts))
         suffix = np.add.reduceat(by_pair, self.starts) if len(self.starts) else by_pair
-        suffix = np.where(self.parts[self.starts] > 1, -np.inf, suffix)
         nexts = self.nexts if length == 0 else (self.nexts >> np.uint64(32)).astype(np.uint32)
         shard = (self.runs >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
-        found, first = np.unique(shard, return_index=True)
-        ends = np.append(first[1:], len(shard))
+        found = np.unique(np.append(shard, np.uint64(block)))
+        edges = np.append(self.starts, len(nexts))
         rows = []
-        for a, b in zip(first, ends):
-            pairs = slice(self.starts[a], self.starts[b - 1] + self.sizes[b - 1])
+        for a, b in zip(np.searchsorted(shard, found), np.searchsorted(shard, found, "right")):
+            pairs = slice(edges[a], edges[b])
             runs = (self.runs[a:b], self.sizes[a:b].astype(np.uint32), nexts[pairs], counts[pairs], suffix[a:b].astype(np.float32))
             rows.append([cell(values) for values in runs])
-        cells = [pa.array(column, pa.binary()) for column in zip(*rows)] or [pa.array([], pa.binary())] * 5
+        cells = [pa.array(column, pa.binary()) for column in zip(*rows)]
         names = ["block", "shard", "runs", "sizes", "nexts", "counts", "suffix"]
         return pa.table([pa.array([block] * len(rows), pa.int64()), pa.array(found.astype(np.int64)), *cells], names)
 
@@ -142,24 +154,26 @@ def add_up(rows: pa.Table, length: int) -> pa.Table:
     """Answer the blocks' questions to one shard: how often each pair was learned, and for
     each run how many different words follow, 0 if its context is not kept.
 
-    A context is kept if the code length that it saves on the learned texts passes what its
-    parameters cost. The first row also has the shard's learned tokens and different words.
+    The first row also has the shard's learned tokens and different words, and the sums of
+    its parts of split contexts: their hash, different words and gain (see :func:`is_kept`).
     """
     (runs, n_runs), (sizes, _) = joined(rows["runs"], np.uint64), joined(rows["sizes"], np.uint32)
     nexts, n_pairs = joined(rows["nexts"], np.uint64 if length == 0 else np.uint32)
     runs, run = np.unique(runs, return_inverse=True)
     of_pair = np.repeat(run, sizes)
     order = np.lexsort((nexts, of_pair))
-    new = np.append(True, (np.diff(of_pair[order]) != 0) | (nexts[order][1:] != nexts[order][:-1]))
+    new = np.append(True, (np.diff(of_pair[order]) != 0) | (nexts[order][1:] != nexts[order][:-1]))[: len(order)]
     same = np.empty(len(order), np.int64)
     same[order] = np.cumsum(new) - 1
     totals = np.bincount(same, joined(rows["counts"], np.uint32)[0])
     owner = of_pair[order][new]
     kinds = np.bincount(owner, totals > 0, len(runs))
     total = np.bincount(owner, totals, len(runs))
-    own = np.bincount(owner, totals * np.log(np.maximum(totals, 1)), len(runs)) - total * np.log(np.maximum(total, 1))
-    saved = own - np.bincount(run, joined(rows["suffix"], np.float32)[0], len(runs))
-    kinds[saved <= 0.5 * kinds * np.log(total + 1)] = 0
+    gained = np.bincount(owner, totals * np.log(np.maximum(totals, 1)), len(runs))
+    gained -= np.bincount(run, joined(rows["suffix"], np.float32)[0], len(runs))
+    split = runs % np.uint64(2) == 1 if length else np.zeros(len(runs), bool)
+    parts = np.column_stack([runs[split], kinds[split].astype(np.uint64), gained[split].view(np.uint64)])
+    kinds[~is_kept(gained, total, kinds)] = 0
 
     def cells(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
         return pa.array([cell(part) for part in np.split(values.astype(np.uint32), np.cumsum(sizes)[:-1])], pa.binary())
@@ -174,10 +188,31 @@ def add_up(rows: pa.Table, length: int) -> pa.Table:
             "kinds": cells(kinds[run], n_runs),
             "tokens": pa.array([int(totals.sum()), *rest], pa.int64()),
             "words": pa.array([int(np.count_nonzero(totals)), *rest], pa.int64()),
+            "parts": pa.array([cell(parts)] + [None] * len(rest), pa.binary()),
         }
     )
 
 
+def told_to_all(answers: pa.Table) -> dict:
+    """What the answers for one context length tell every block."""
+    return answers["common"].drop_null()[0].as_py()
+
+
+def split_kinds(pairs: Pairs, contexts: Contexts, cells: list[bytes]) -> np.ndarray:
+    """For each context how many different words follow it, if it is split and kept, else 0,
+    by the sums of all its parts."""
+    parts = joined(pa.array(cells, pa.binary()), np.uint64)[0].reshape(-1, 3)
+    parts = parts[np.argsort(parts[:, 0])]
+    runs, kinds, gained = parts[:, 0], parts[:, 1].astype(float), np.ascontiguousarray(parts[:, 2]).view(float)
+    found = np.zeros(len(contexts.keys))
+    split, first = np.unique(pairs.context[pairs.parts > 1], return_index=True)
+    for context, n in zip(split, pairs.parts[pairs.parts > 1][first]):
+        own = np.isin(runs, run_of(contexts.keys[context], np.arange(n, dtype=np.uint64), n))
+        if is_kept(gained[own].sum(), contexts.seen[context], kinds[own].sum()):
+            found[context] = kinds[own].sum()
+    return found
+
+
 @dataclass(frozen=True)
 class Scored:
     """What a block knows of its places after the answers so far: the ``contexts`` to ask for
@@ -189,7 +224,7 @@ class Scored:
     chance: np.ndarray
 
 
-def score_places(texts: pa.ChunkedArray, answers: pa.Table, shards: int) -> Scored:
+def score_places(texts: pa.ChunkedArray, answers: pa.Table, shards: int, split: int) -> Scored:
     """Score the places of a block's ``texts`` by the ``answers`` that it got.
 
     Without a context the chance is (c + 1) / (N + V + 1). After a kept context it is
@@ -198,18 +233,21 @@ def score_places(texts: pa.ChunkedArray, answers: pa.Table, shards: int) -> Scor
     places = Places.of(texts)
     size = len(places.token)
     # The empty context is dealt to some runs in every shard.
-    contexts = Contexts(np.zeros(size, np.int64), np.zeros(1, np.uint64), np.array([4 * shards * SPLIT]))
+    contexts = Contexts(np.zeros(size, np.int64), np.zeros(1, np.uint64), np.array([4 * shards * split]))
     known, chance = np.zeros(size), np.ones(size)
     for length in range(len(pc.unique(answers["length"]))):
         own = answers.filter(pc.equal(answers["length"], length)).sort_by("shard")
-        pairs = Pairs(places, contexts)
+        pairs = Pairs(places, contexts, split)
         learned = joined(own["counts"], np.uint32)[0].astype(np.int64)
         n, at = learned[pairs.pair], pairs.places
         if length == 0:
             known = n
-            chance = (n + 1) / (own["all_tokens"][0].as_py() + own["all_words"][0].as_py() + 1)
+            common = told_to_all(own)
+            chance = (n + 1) / (common["tokens"] + common["words"] + 1)
         else:
-            kinds = (np.repeat(joined(own["kinds"], np.uint32)[0], pairs.sizes) * pairs.parts.astype(float))[pairs.pair]
+            kinds = np.repeat(joined(own["kinds"], np.uint32)[0], pairs.sizes).astype(float)
+            of_split = split_kinds(pairs, contexts, told_to_all(own)["parts"])
+            kinds = np.where(pairs.parts > 1, of_split[pairs.context], kinds)[pairs.pair]
             after = (n + kinds * chance[at]) / np.maximum(contexts.seen[contexts.at[at]] + kinds, 1)
             chance[at] = np.where(kinds > 0, after, chance[at])
         following = np.full(size, -1)
@@ -233,29 +271,32 @@ def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
     an empty result; other columns are ignored.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = size // BLOCK_BYTES + 1
+    shards, split = size // BLOCK_BYTES + 1, SPLIT
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards))
     blocks = docs.select("doc_id", "text", learned.alias("learned"), block.alias("block")).groupBy("block")
 
     def ask(rows: pa.Table, answers: pa.Table | None) -> pa.Table:
         length = 0 if answers is None else len(pc.unique(answers["length"]))
         nothing = pa.table({"length": pa.array([], pa.int32())})
-        found = score_places(rows["text"], nothing if answers is None else answers, shards)
+        found = score_places(rows["text"], nothing if answers is None else answers, shards, split)
         counted = pc.fill_null(rows["learned"], False).to_numpy()[found.places.text]
         counted[found.places.first] = False
-        pairs = Pairs(found.places, found.contexts)
+        pairs = Pairs(found.places, found.contexts, split)
         return pairs.asked(length, rows["block"][0].as_py(), shards, counted, found.chance)
 
     def first_ask(rows: pa.Table) -> pa.Table:
         return ask(rows, None)
 
     def answer(asked: DataFrame, length: int) -> DataFrame:
-        return asked.groupBy("shard").applyInArrow(lambda rows: add_up(rows, length), ANSWERED)
+        answered = asked.groupBy("shard").applyInArrow(lambda rows: add_up(rows, length), ANSWERED)
+        sums = [F.sum("tokens").alias("tokens"), F.sum("words").alias("words"), F.collect_list("parts").alias("parts")]
+        common = answered.agg(F.struct(*sums)).scalar()
+        return answered.drop("parts").withColumn("common", F.when(F.col("shard") == F.col("block"), common))
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        found = score_places(rows["text"], answers, shards)
-        tokens = answers.filter(pc.equal(answers["length"], 0))
-        n, v = tokens["all_tokens"][0].as_py(), tokens["all_words"][0].as_py()
+        found = score_places(rows["text"], answers, shards, split)
+        common = told_to_all(answers.filter(pc.equal(answers["length"], 0)))
+        n, v = common["tokens"], common["words"]
         scored = np.ones(len(found.known), bool)
         scored[found.places.first] = False
         text, known = found.places.text[scored], found.known[scored]
@@ -275,13 +316,11 @@ def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
             }
         )
 
-    words = answer(blocks.applyInArrow(first_ask, ASKED), 0)
-    totals = {f"all_{c}": words.agg(F.sum(c)).scalar() for c in ("tokens", "words")}
-    answers = [words.withColumns(totals)]
+    answers = [answer(blocks.applyInArrow(first_ask, ASKED), 0)]
     for length in range(1, DEPTH + 1):
         so_far = reduce(DataFrame.unionByName, answers)
         asked = blocks.cogroup(so_far.groupBy("block")).applyInArrow(ask, ASKED)
-        answers.append(answer(asked, length).withColumns({name: F.lit(None).cast("long") for name in totals}))
+        answers.append(answer(asked, length))
     kind = docs.schema["doc_id"].dataType.simpleString()
     return blocks.cogroup(reduce(DataFrame.unionByName, answers).groupBy("block")).applyInArrow(
         score,
