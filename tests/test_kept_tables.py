@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablekit.operators.compare import table_diff
+from tablekit.operators.versions import latest_versions
 from tablekit.plans.sales_mart import refresh_sales, sales
 from tablekit.session import fresh_table_name
 from tablekit.sources.compaction import compact_partitions
@@ -85,3 +86,12 @@ def test_a_run_leaves_other_days_alone(spark):
         if n == 1:
             first = files
     assert files == first and spark.table(mart).where(F.col("n_items") > 0).count() == 2
+
+
+def test_stored_versions_are_found_without_a_shuffle(spark, capsys):
+    history = fresh_table_name("history")
+    accounts = spark.createDataFrame([], "account_id long, region_code string")
+    when = datetime(2026, 1, 1)
+    refresh_sales(spark, spark.createDataFrame([(1, 1, when, when, "f", "a,t,1")], SCHEMA), "1", accounts, history, fresh_table_name("mart"))
+    latest_versions(spark.table(history)).explain()
+    assert "Exchange" not in capsys.readouterr().out
