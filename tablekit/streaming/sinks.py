@@ -69,9 +69,13 @@ def merge_batch(batch: DataFrame, batch_id: int, table: str, key: str | Sequence
     (one row per product or hour) are small, so few buckets suffice."""
     if not isinstance(key, str):
         raise ValueError("merge_batch takes a single key column")
-    rows = batch.withColumn(BATCH, F.lit(batch_id).cast("long"))
+    # The merge reads the batch twice; computing it again would repeat the aggregation.
+    rows = batch.withColumn(BATCH, F.lit(batch_id).cast("long")).persist()
     ordered_rest = [c for c in rows.columns if c not in (key, BATCH)]
-    merge_latest(batch.sparkSession, rows, table, key=key, order=[BATCH, *ordered_rest], buckets=buckets)
+    try:
+        merge_latest(batch.sparkSession, rows, table, key=key, order=[BATCH, *ordered_rest], buckets=buckets)
+    finally:
+        rows.unpersist()
 
 
 def read_appended(table_df: DataFrame) -> DataFrame:
