@@ -9,7 +9,8 @@ Words and contexts are as many as the corpus has, so no task and no driver holds
 Texts are dealt into blocks. For one context length after the other, each block asks how
 often the pairs (context, next word) that it holds occur in all learned texts. The pairs of
 a context meet in one shard, which adds them up, tests the context and answers every block
-in the order in which it asked.
+in the order in which it asked. Answers are kept in the checkpoint folder, so that what was
+asked can be removed before the next length: the disk holds the questions of one length only.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablekit.llm.common import cut_lineage, shuffles_freed
+
 # Longest context in words, and how often the learned texts must hold a context to test it.
 DEPTH = 2
 SEEN = 20
@@ -268,7 +271,8 @@ def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
     their tokens and V the distinct ones; ``n_known`` tokens have c > 0. ``score`` is the
     suffix tree's log10 probability of the text. NULL and empty texts are one end; with
     nothing learned every chance is 1; repeated rows each get a row; an empty table gives
-    an empty result; other columns are ignored.
+    an empty result; other columns are ignored. ``docs`` is computed anew for each context
+    length.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards, split = size // BLOCK_BYTES + 1, SPLIT
@@ -288,7 +292,7 @@ def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
         return ask(rows, None)
 
     def answer(asked: DataFrame, length: int) -> DataFrame:
-        answered = asked.groupBy("shard").applyInArrow(lambda rows: add_up(rows, length), ANSWERED)
+        answered = cut_lineage(asked.groupBy("shard").applyInArrow(lambda rows: add_up(rows, length), ANSWERED))
         sums = [F.sum("tokens").alias("tokens"), F.sum("words").alias("words"), F.collect_list("parts").alias("parts")]
         common = answered.agg(F.struct(*sums)).scalar()
         return answered.drop("parts").withColumn("common", F.when(F.col("shard") == F.col("block"), common))
@@ -316,11 +320,12 @@ def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
             }
         )
 
-    answers = [answer(blocks.applyInArrow(first_ask, ASKED), 0)]
-    for length in range(1, DEPTH + 1):
-        so_far = reduce(DataFrame.unionByName, answers)
-        asked = blocks.cogroup(so_far.groupBy("block")).applyInArrow(ask, ASKED)
-        answers.append(answer(asked, length))
+    with shuffles_freed(docs.sparkSession):
+        answers = [answer(blocks.applyInArrow(first_ask, ASKED), 0)]
+        for length in range(1, DEPTH + 1):
+            so_far = reduce(DataFrame.unionByName, answers)
+            asked = blocks.cogroup(so_far.groupBy("block")).applyInArrow(ask, ASKED)
+            answers.append(answer(asked, length))
     kind = docs.schema["doc_id"].dataType.simpleString()
     return blocks.cogroup(reduce(DataFrame.unionByName, answers).groupBy("block")).applyInArrow(
         score,
